@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -172,22 +173,15 @@ def recode(df: DataFrame, rules: Sequence[Recode] | DataFrame, match: str = "exa
         F.array(*[F.lit(c) for c in touched]),
         F.array(*[F.col(f"__old{i}") for i in range(len(touched))]),
     )
-    folded = combos.withColumn("__state", _fold(state, rules, match))
+    folded = materialized(combos.withColumn("__state", _fold(state, rules, match)))
     new_cols = {f"__new{i}": F.col("__state")[F.lit(c)] for i, c in enumerate(touched)}
+    differs = [~F.col(f"__old{i}").eqNullSafe(F.col(f"__new{i}")) for i in range(len(touched))]
     changed = (
         folded.withColumns(new_cols)
-        .where(
-            F.exists(
-                F.array(
-                    *[~F.col(f"__old{i}").eqNullSafe(F.col(f"__new{i}")) for i in range(len(touched))]
-                ),
-                lambda b: b,
-            )
-        )
+        .where(reduce(lambda a, b: a | b, differs))
         .drop("__state")
         .withColumn("__hit", F.lit(True))
     )
-    changed = materialized(changed)
     cond = null_safe_on(df, changed, [(c, f"__old{i}") for i, c in enumerate(touched)])
     joined = lookup_join(df, changed, cond, "left")
     hit = F.col("__hit").isNotNull()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sheetmend.operators import duplicates as dups
 from sheetmend.operators import integrity
 from sheetmend.operators import pairings
-from sheetmend.sources.tables import read_table
+from sheetmend.sources.tables import read_data_table
 
 AUDIT_TABLE = "audit_sheet"
 ORDER_COL = "line_no"
@@ -17,7 +17,7 @@ SAMPLE_COL = "Sample_ID"
 
 
 def audit_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, AUDIT_TABLE)
+    return read_data_table(spark, tables_dir, AUDIT_TABLE)
 
 
 def text_columns(df: DataFrame) -> list[str]:

@@ -12,13 +12,13 @@ from sheetmend.operators import schema
 from sheetmend.operators.duplicates import first_occurrences
 from sheetmend.runtime import lookup_join, materialized
 from sheetmend.sources import landing
-from sheetmend.sources.tables import read_table
+from sheetmend.sources.tables import read_data_table
 
 LANDING_TABLE = "landing_lines"
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LANDING_TABLE)
+    return read_data_table(spark, tables_dir, LANDING_TABLE)
 
 
 def column_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

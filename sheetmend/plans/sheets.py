@@ -18,7 +18,7 @@ from sheetmend.operators import schema
 from sheetmend.operators import values
 from sheetmend.plans import stages
 from sheetmend.runtime import col
-from sheetmend.sources.tables import header_rename_rules, read_table, yearly_sheets
+from sheetmend.sources.tables import header_rename_rules, read_data_table, read_table, yearly_sheets
 
 ORDER_COL = "line_no"
 
@@ -141,7 +141,7 @@ RECODABLE = ["REGION", "DISTRICT", "HF_NAME", "SEX"]
 
 
 def _sheet_2023_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sheet = schema.normalize_headers(read_table(spark, tables_dir, "sheet_2023"))
+    sheet = schema.normalize_headers(read_data_table(spark, tables_dir, "sheet_2023"))
     return values.text_cells(sheet, keep=["LINE_NO"])
 
 
@@ -163,7 +163,7 @@ def recode_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def facility_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facility codes that go with more than one facility name in 2023."""
-    sheet = read_table(spark, tables_dir, "sheet_2023").select(
+    sheet = read_data_table(spark, tables_dir, "sheet_2023").select(
         col("HF_code").alias("HF_CODE"), col("HF_name").alias("HF_NAME")
     )
     profile = values.value_profile(sheet, ["HF_CODE", "HF_NAME"])
@@ -175,7 +175,7 @@ RARE_PAIRING_COLUMNS = ["Region", "Region_code", "District", "District_code", "H
 
 def rare_pairings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rare pairings among the 2023 region, district and facility names and codes."""
-    sheet = read_table(spark, tables_dir, "sheet_2023")
+    sheet = read_data_table(spark, tables_dir, "sheet_2023")
     return pairings.rare_pairings(sheet, RARE_PAIRING_COLUMNS)
 
 

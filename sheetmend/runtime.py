@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,9 +87,27 @@ def lookup_join(
 def materialized(df: DataFrame) -> DataFrame:
     """Checkpoint a derived lookup (typically an aggregate of a large table) to the
     shared folder, so a size check and the join that follows read it once rather
-    than recomputing it, and a lost executor cannot lose it."""
+    than recomputing it, and a lost executor cannot lose it.
+
+    The rows are persisted while the checkpoint is written; otherwise writing it
+    would compute them a second time.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer partitions than the session runs tasks (a small
+    file is one partition) over all task slots, so the per-row work that follows
+    runs in parallel. Tables already split at least that finely are unchanged."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
