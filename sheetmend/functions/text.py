@@ -11,10 +11,10 @@ from pyspark.sql import types as T
 _FIRST_BLANK_RUN = r"(?U)^(\S*)\s+"
 _ANY_BLANK_RUN = r"(?U)\s+"
 
-# One CSV cell, preceded by the start of the line or a comma: either a quoted
-# cell (a doubled quote inside stands for one quote) or plain text up to the
-# next comma.
-_CSV_CELL = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV cell after its comma (a comma is put before the first cell): either a
+# quoted cell (a doubled quote inside stands for one quote) or plain text up to
+# the next comma. Every match holds its comma, so no match is empty.
+_CSV_CELL = r',("(?:[^"]|"")*"|[^,]*)'
 
 BYTE_ORDER_MARK = "﻿"
 
@@ -76,7 +76,9 @@ def csv_cells(line: Column) -> Column:
     quote, commas inside quotes are text, nothing trimmed. An empty line gives an
     empty array.
     """
-    raw = F.regexp_extract_all(line, F.lit(_CSV_CELL), 1)
+    raw = F.when(
+        line == "", F.array().cast("array<string>")
+    ).otherwise(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL), 1))
 
     def unquote(cell: Column) -> Column:
         quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)

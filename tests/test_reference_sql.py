@@ -1,0 +1,28 @@
+"""Each job that has a reference query gives the same rows as DuckDB running it."""
+
+from __future__ import annotations
+
+import pytest
+from compare import diff, duck_views, rows_of_duck, rows_of_spark
+from conftest import data_dir
+
+from sheetmend.plans import audit, landing, reference_sql, sheets
+
+JOBS = {}
+for module in (sheets, audit, landing):
+    for name in reference_sql():
+        if hasattr(module, name):
+            JOBS[name] = getattr(module, name)
+
+
+def test_every_reference_query_has_a_job():
+    assert set(reference_sql()) == set(JOBS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_job_matches_reference(spark, folder, name):
+    tables = data_dir(folder)
+    got = rows_of_spark(JOBS[name](spark, tables))
+    want = rows_of_duck(duck_views(tables), reference_sql()[name])
+    assert not diff(got, want), diff(got, want)
