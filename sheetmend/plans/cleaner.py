@@ -10,8 +10,8 @@ Layout under the output folder (nothing is ever deleted or overwritten)::
 An attempt is complete only once ``_complete`` exists, which is written after
 every table of the stage. A stage's fingerprint chains the fingerprint of the
 stage before it with the inputs it reads itself (file names, sizes and times of
-file-based inputs, or a content checksum of in-memory ones), so a saved stage
-whose inputs changed is stale. A stage is reused only if no earlier stage was
+file-based inputs plus their query plan, or a content checksum of in-memory
+ones), so a saved stage whose inputs changed is stale. A stage is reused only if no earlier stage was
 recomputed in the same run.
 """
 
@@ -43,8 +43,8 @@ STAGE_TABLES = {
 
 def fingerprint(df: DataFrame) -> str:
     """Identify the data behind a DataFrame without reading it when possible:
-    the names, sizes and modification times of its files, else a checksum of its
-    rows."""
+    the names, sizes and modification times of its files together with its
+    (canonical) query plan, else a checksum of its rows."""
     files = sorted(df.inputFiles())
     spark = df.sparkSession
     if files:
@@ -56,6 +56,7 @@ def fingerprint(df: DataFrame) -> str:
             .collect()
         )
         text = json.dumps([[r["path"], r["length"], str(r["modificationTime"])] for r in meta])
+        text += f":{df.semanticHash()}"
     else:
         row = df.select(
             F.count(F.lit(1)).alias("n"),
