@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmend.runtime import materialized
+from sheetmend.runtime import checkpointed
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -30,7 +30,7 @@ def with_global_index(
     consistent order). Ascending string columns sort by Unicode code point and
     put nulls first.
     """
-    tagged = materialized(df.orderBy(*order).withColumn("__row_tag", F.monotonically_increasing_id()))
+    tagged = checkpointed(df.orderBy(*order).withColumn("__row_tag", F.monotonically_increasing_id()))
     counts = (
         tagged.groupBy(F.shiftright("__row_tag", 33).alias("part"))
         .count()

@@ -17,28 +17,44 @@ from pyspark.sql import functions as F
 from sheetmend.operators.integrity import text
 from sheetmend.runtime import lookup_join, materialized
 
-PAIR_KEY = ["first_header", "first_value", "second_header", "second_value"]
 
-
-def cooccurrence(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Rows per value pair, for every ordered pair of different columns:
-    ``(first_header, first_value, second_header, second_value, count)``.
-    Null reads as the empty string; counts sum to rows * c * (c - 1)."""
-    cols = list(cols) if cols is not None else list(df.columns)
+def _pair_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Counts keyed by column positions ``(i, x, j, y, count)``: small integer keys
+    hash and shuffle faster than repeated column names."""
     pairs = F.array(
         *[
             F.struct(
-                F.lit(a).alias("first_header"),
-                text(a).alias("first_value"),
-                F.lit(b).alias("second_header"),
-                text(b).alias("second_value"),
+                F.lit(a).cast("smallint").alias("i"),
+                text(cols[a]).alias("x"),
+                F.lit(b).cast("smallint").alias("j"),
+                text(cols[b]).alias("y"),
             )
-            for a in cols
-            for b in cols
+            for a in range(len(cols))
+            for b in range(len(cols))
             if a != b
         ]
     )
-    return df.select(F.inline(pairs)).groupBy(*PAIR_KEY).agg(F.count(F.lit(1)).alias("count"))
+    return df.select(F.inline(pairs)).groupBy("i", "x", "j", "y").agg(F.count(F.lit(1)).alias("count"))
+
+
+def _named(counts: DataFrame, cols: Sequence[str], *extra: str) -> DataFrame:
+    names = F.array(*[F.lit(c) for c in cols])
+    return counts.select(
+        F.element_at(names, F.col("i").cast("int") + 1).alias("first_header"),
+        F.col("x").alias("first_value"),
+        F.element_at(names, F.col("j").cast("int") + 1).alias("second_header"),
+        F.col("y").alias("second_value"),
+        "count",
+        *extra,
+    )
+
+
+def cooccurrence(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Rows per value pair, for every ordered pair of different columns:
+    ``(first_header, first_value, second_header, second_value, count)``.
+    Null reads as the empty string; counts sum to rows * c * (c - 1)."""
+    cols = list(cols) if cols is not None else list(df.columns)
+    return _named(_pair_counts(df, cols), cols)
 
 
 def rare_pairings(
@@ -51,16 +67,20 @@ def rare_pairings(
     """Pairs ``(A=x, B=y)`` where x goes with more than one but fewer than
     ``max_partners`` values of B, and y is rare among them: ``count / total <
     max_frac`` and ``count < max_count`` (all limits strict; the total is over
-    all of x's partners). Adds ``frac = count / total``."""
-    counts = materialized(cooccurrence(df, cols))
-    group = ["first_header", "first_value", "second_header"]
+    all of x's partners). Adds ``frac = count / total``.
+
+    The pair counts are materialized once and read twice: to size each group
+    ``(A, x, B)`` with a partial aggregation, and to keep the rare pairs of the
+    groups in range, a lookup far smaller than the counts.
+    """
+    cols = list(cols) if cols is not None else list(df.columns)
+    counts = materialized(_pair_counts(df, cols))
+    group = ["i", "x", "j"]
     groups = (
         counts.groupBy(*group)
         .agg(F.count(F.lit(1)).alias("__partners"), F.sum("count").alias("__total"))
         .where((F.col("__partners") > 1) & (F.col("__partners") < max_partners))
     )
-    joined = lookup_join(counts, groups, group, "inner")
+    joined = lookup_join(counts.where(F.col("count") < max_count), groups, group, "inner")
     frac = F.col("count") / F.col("__total")
-    return joined.where((frac < max_frac) & (F.col("count") < max_count)).select(
-        *PAIR_KEY, "count", frac.alias("frac")
-    )
+    return _named(joined.where(frac < max_frac), cols, frac.alias("frac"))

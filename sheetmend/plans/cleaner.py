@@ -21,6 +21,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,11 +98,17 @@ def _write_stage(
     spark: SparkSession, stage_dir: str, fp: str, tables: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
     attempt = f"{stage_dir}/{uuid.uuid4().hex}"
-    out = {}
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
-        out[name] = spark.read.parquet(f"{attempt}/{name}")
-        write_csv(out[name], f"{attempt}/{name}_csv")
+
+    def save(name: str) -> tuple[str, DataFrame]:
+        tables[name].write.mode("errorifexists").parquet(f"{attempt}/{name}")
+        saved = spark.read.parquet(f"{attempt}/{name}")
+        write_csv(saved, f"{attempt}/{name}_csv")
+        return name, saved
+
+    # The tables of a stage are independent jobs; submitting them together keeps
+    # the cluster busy while a small one finishes.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        out = dict(pool.map(save, list(tables)))
     marker = spark.createDataFrame([(fp, attempt)], "fingerprint string, attempt string")
     marker.coalesce(1).write.mode("errorifexists").json(f"{attempt}/_complete")
     return out

@@ -85,13 +85,20 @@ def lookup_join(
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """Checkpoint a derived lookup (typically an aggregate of a large table) to the
-    shared folder, so a size check and the join that follows read it once rather
-    than recomputing it, and a lost executor cannot lose it.
+    """Keep a derived lookup (typically an aggregate of a large table) once it is
+    computed, so a size check and the join that follows do not compute it twice.
 
-    The rows are persisted while the checkpoint is written; otherwise writing it
-    would compute them a second time.
+    The rows are persisted (memory, then local disk); blocks lost with an
+    executor are recomputed from the lookup's short lineage.
     """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back from there,
+    cutting its lineage so that partition contents can never change afterwards.
+    The rows are persisted while the checkpoint is written; otherwise writing it
+    would compute them a second time."""
     checkpoint_root(df.sparkSession)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
