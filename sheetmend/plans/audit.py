@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from sheetmend.operators import duplicates as dups
 from sheetmend.operators import integrity
 from sheetmend.operators import pairings
+from sheetmend.runtime import work_dir
+from sheetmend.sources.csv import write_csv
 from sheetmend.sources.tables import read_data_table
 
 AUDIT_TABLE = "audit_sheet"
@@ -25,6 +27,41 @@ def text_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c != ORDER_COL]
 
 
+def save_report(df: DataFrame, path: str, header: bool = True, sep: str = ",") -> DataFrame:
+    """Write a report as Parquet and as delimited text beside it
+    (``<path>/table``, ``<path>/text``) and return it as written."""
+    df.write.mode("errorifexists").parquet(f"{path}/table")
+    saved = df.sparkSession.read.parquet(f"{path}/table")
+    write_csv(saved, f"{path}/text", header=header, sep=sep)
+    return saved
+
+
+def pairing_report(df: DataFrame) -> DataFrame:
+    return integrity.pairing_violations(
+        df, SAMPLE_COL, integrity.SAMPLE_SHEET_PAIRINGS, ORDER_COL, keep=[ORDER_COL]
+    )
+
+
+def hierarchy_report(df: DataFrame) -> DataFrame:
+    return integrity.hierarchy_violations(
+        df, SAMPLE_COL, integrity.SAMPLE_SHEET_LEVELS, ORDER_COL, keep=[ORDER_COL]
+    )
+
+
+def repeat_report(df: DataFrame) -> DataFrame:
+    return dups.repeated_rows(df, SAMPLE_COL, ORDER_COL)
+
+
+def write_audit_reports(df: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write the three audit reports of a merged text sheet: pairings and
+    hierarchy with a header line, repeated lines whole and without one."""
+    return {
+        "pairings": save_report(pairing_report(df), f"{out_dir}/pairings"),
+        "hierarchy": save_report(hierarchy_report(df), f"{out_dir}/hierarchy"),
+        "repeats": save_report(repeat_report(df), f"{out_dir}/repeats", header=False),
+    }
+
+
 def expected_pairings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First dependent value seen per pairing rule and determinant value."""
     return integrity.expected_pairings(
@@ -34,25 +71,16 @@ def expected_pairings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose dependent value differs from the first one seen for the same
-    determinant, for each pairing rule."""
-    return integrity.pairing_violations(
-        audit_sheet(spark, tables_dir),
-        SAMPLE_COL,
-        integrity.SAMPLE_SHEET_PAIRINGS,
-        ORDER_COL,
-        keep=[ORDER_COL],
-    )
+    determinant, for each pairing rule; all three audit reports are written."""
+    reports = write_audit_reports(audit_sheet(spark, tables_dir), work_dir(spark, "audit"))
+    return reports["pairings"]
 
 
 def hierarchy_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows whose ancestor path for a hierarchy value differs from the first seen."""
-    return integrity.hierarchy_violations(
-        audit_sheet(spark, tables_dir),
-        SAMPLE_COL,
-        integrity.SAMPLE_SHEET_LEVELS,
-        ORDER_COL,
-        keep=[ORDER_COL],
-    )
+    """Rows whose ancestor path for a hierarchy value differs from the first seen
+    (written as a report with a header line)."""
+    report = hierarchy_report(audit_sheet(spark, tables_dir))
+    return save_report(report, work_dir(spark, "hierarchy_report"))
 
 
 def expected_hierarchy_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +93,7 @@ def expected_hierarchy_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second and later lines of each sample ID, in file order."""
-    return dups.repeated_rows(audit_sheet(spark, tables_dir), SAMPLE_COL, ORDER_COL)
+    return repeat_report(audit_sheet(spark, tables_dir))
 
 
 def cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,6 +103,8 @@ def cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rare_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rare value pairings between every ordered pair of text columns."""
+    """Rare value pairings between every ordered pair of text columns, written as
+    a tab-separated report with a header line."""
     df = audit_sheet(spark, tables_dir)
-    return pairings.rare_pairings(df, text_columns(df))
+    report = pairings.rare_pairings(df, text_columns(df))
+    return save_report(report, work_dir(spark, "rare_events"), sep="\t")

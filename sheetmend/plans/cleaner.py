@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from sheetmend import __version__
 from sheetmend.operators import integrity
 from sheetmend.plans import stages
 from sheetmend.runtime import stable_key, work_dir
@@ -122,15 +123,20 @@ def clean(
     out_dir: str,
     resume: bool = False,
     order_col: str = "line_no",
+    upto: str | None = None,
 ) -> CleanerRun:
     """Merge, set aside repeated samples, fix facility positions and recode
     values, writing every stage (Parquet and CSV). With ``resume``, complete
     saved stages whose fingerprint still matches are reused; a stage after a
-    recomputed one is always recomputed. The result is the same either way."""
+    recomputed one is always recomputed. The result is the same either way.
+    ``upto`` names the last stage to run (all by default)."""
+    if upto is not None and upto not in STAGE_TABLES:
+        raise ValueError(f"unknown stage {upto!r}; stages are {list(STAGE_TABLES)}")
     spark = next(iter(sources.values())).sparkSession
     run = CleanerRun(out_dir)
     fp = _chain(
         "1",
+        __version__,
         *[f"{label}={fingerprint(df)}" for label, df in sources.items()],
         json.dumps(list(renames)),
         order_col,
@@ -157,10 +163,14 @@ def clean(
         if reusable is not None:
             run.tables.update(_load(spark, reusable, STAGE_TABLES[stage]))
             run.reused.append(stage)
+            if stage == upto:
+                break
             continue
         run.tables.update(_write_stage(spark, stage_dir, fps[stage], build(run.tables)))
         run.recomputed.append(stage)
         recomputed_before = True
+        if stage == upto:
+            break
     return run
 
 
@@ -179,7 +189,12 @@ def _inspect_tables(fixed: DataFrame, recodes: DataFrame) -> dict[str, DataFrame
     return {"inspected_before_recodes": i.before_recodes, "inspected": i.inspected}
 
 
-def _run(spark: SparkSession, tables_dir: str, resume: bool) -> CleanerRun:
+def run_on_tables(
+    spark: SparkSession, tables_dir: str, resume: bool = True, upto: str | None = None
+) -> CleanerRun:
+    """Run the cleaner on the tables of a folder, keeping its stages in a folder of
+    the shared checkpoint area named after the tables folder, so later runs in the
+    session reuse them."""
     out_dir = work_dir(spark, "cleaner", stable_key(tables_dir))
     return clean(
         yearly_sheets(spark, tables_dir),
@@ -188,9 +203,20 @@ def _run(spark: SparkSession, tables_dir: str, resume: bool) -> CleanerRun:
         read_table(spark, tables_dir, "value_recodes"),
         out_dir,
         resume=resume,
+        upto=upto,
     )
 
 
+def stage_table(spark: SparkSession, tables_dir: str, stage: str, table: str) -> DataFrame:
+    """One table of a cleaner stage as written, running (or reusing) the stages up
+    to it."""
+    return run_on_tables(spark, tables_dir, resume=True, upto=stage).tables[table]
+
+
+def _run(spark: SparkSession, tables_dir: str, resume: bool) -> CleanerRun:
+    return run_on_tables(spark, tables_dir, resume=resume)
+
+
 def clean_sample_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole cleaner afresh and return the inspected sample table."""
     return _run(spark, tables_dir, resume=False).tables["inspected"]

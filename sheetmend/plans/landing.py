@@ -10,7 +10,7 @@ from sheetmend.functions.text import loose_name_col, normalize_name_col
 from sheetmend.operators import integrity
 from sheetmend.operators import schema
 from sheetmend.operators.duplicates import first_occurrences
-from sheetmend.runtime import lookup_join, materialized
+from sheetmend.runtime import lookup_join, materialized, work_dir
 from sheetmend.sources import landing
 from sheetmend.sources.tables import read_data_table
 
@@ -103,14 +103,24 @@ def case_variant_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _saved(df: DataFrame, label: str) -> DataFrame:
+    """Write a result table to a fresh folder of the shared area and return it as
+    written."""
+    path = work_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every well-formed data line as text cells under its own file's header."""
-    return landing.landing_cells(lines(spark, tables_dir))
+    """Every well-formed data line as text cells under its own file's header,
+    written as the cell table."""
+    return _saved(landing.landing_cells(lines(spark, tables_dir)), "landing_cells")
 
 
 def landing_ragged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data lines whose cell count differs from their file's header."""
-    return landing.ragged_lines(lines(spark, tables_dir))
+    """Data lines whose cell count differs from their file's header, written as
+    the quarantine table."""
+    return _saved(landing.ragged_lines(lines(spark, tables_dir)), "landing_quarantine")
 
 
 def union_header(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -120,8 +130,25 @@ def union_header(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def merge_landing_sheets_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All files merged as text onto the union of their raw header names."""
-    return landing.merge_as_text(lines(spark, tables_dir), union_header(spark, tables_dir))
+    """All files merged as text onto the union of their raw header names.
+
+    Writes, in a fresh folder: ``repeated_headers`` (names a file's header
+    repeats), ``merged`` (this long form, Parquet), and the merged sheet as CSV:
+    ``header`` holds the union header line and ``lines`` the data lines (two
+    union names may differ only in case, which a CSV header row written by Spark
+    cannot hold).
+    """
+    out = work_dir(spark, "landing_merge")
+    raw = lines(spark, tables_dir)
+    names = union_header(spark, tables_dir)
+    duplicate_headers(spark, tables_dir).write.mode("errorifexists").parquet(f"{out}/repeated_headers")
+    header = spark.createDataFrame([(names,)], "names array<string>").select(
+        F.to_csv(F.struct(*[F.col("names")[i].alias(f"c{i + 1}") for i in range(len(names))]), {"quote": '"', "escape": '"'}).alias("value")
+    )
+    header.coalesce(1).write.mode("errorifexists").text(f"{out}/header")
+    landing.merged_csv_lines(raw, names).write.mode("errorifexists").text(f"{out}/lines")
+    landing.merge_as_text(raw, names).write.mode("errorifexists").parquet(f"{out}/merged")
+    return spark.read.parquet(f"{out}/merged")
 
 
 def audit_landing_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from sheetmend.operators import duplicates as dups
 from sheetmend.operators import pairings
 from sheetmend.operators import schema
 from sheetmend.operators import values
-from sheetmend.plans import stages
+from sheetmend.plans import cleaner, stages
 from sheetmend.runtime import col
 from sheetmend.sources.tables import header_rename_rules, read_data_table, read_table, yearly_sheets
 
@@ -29,28 +29,30 @@ def merged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_yearly_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage 1: normalise and rename headers, stack the yearly sheets by name."""
-    return merged(spark, tables_dir)
+    """Stage 1: normalise and rename headers, stack the yearly sheets by name
+    (written by the cleaner, or reused from a complete earlier run)."""
+    return cleaner.stage_table(spark, tables_dir, "1_merged", "merged")
 
 
 def set_aside_duplicate_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage 2: merged rows whose sample ID occurs exactly once."""
-    return stages.deduplicate(merged(spark, tables_dir)).unique
+    """Stage 2: merged rows whose sample ID occurs exactly once (the cleaner also
+    writes the set-aside rows and the count per repeated ID)."""
+    return cleaner.stage_table(spark, tables_dir, "2_deduplicated", "unique")
 
 
 def duplicated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every merged row whose sample ID occurs more than once."""
-    return stages.deduplicate(merged(spark, tables_dir)).duplicated
+    return cleaner.stage_table(spark, tables_dir, "2_deduplicated", "duplicated")
 
 
 def duplicate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged rows per sample ID occurring more than once."""
-    return dups.duplicate_counts(merged(spark, tables_dir), stages.SAMPLE)
+    return cleaner.stage_table(spark, tables_dir, "2_deduplicated", "duplicate_counts")
 
 
 def samples_across_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample IDs found in more than one yearly sheet."""
-    return dups.keys_in_several_sources(merged(spark, tables_dir), stages.SAMPLE, stages.SOURCE)
+    return dups.keys_in_several_sources(merge_yearly_sheets(spark, tables_dir), stages.SAMPLE, stages.SOURCE)
 
 
 def _unique(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +75,7 @@ def coordinate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position corrections naming no facility of the deduplicated table."""
-    return coords.unmatched_fixes(_unique(spark, tables_dir), stages.FACILITY, _fixes(spark, tables_dir))
+    return cleaner.stage_table(spark, tables_dir, "3_coordinates", "unmatched_fixes")
 
 
 def effective_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +85,7 @@ def effective_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_facility_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage 3: rounded positions with the latest correction of each facility."""
-    return stages.reconcile(_unique(spark, tables_dir), _fixes(spark, tables_dir)).fixed
+    return cleaner.stage_table(spark, tables_dir, "3_coordinates", "fixed")
 
 
 def remaining_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +100,7 @@ def coordinate_inventory_after_fixes(spark: SparkSession, tables_dir: str) -> Da
 
 def inspected_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage 4 before recodes: every cell as text, first blank run made ``_``."""
-    return values.text_cells(reconcile_facility_coordinates(spark, tables_dir), keep=stages.KEYS)
+    return cleaner.stage_table(spark, tables_dir, "4_inspected", "inspected_before_recodes")
 
 
 def underscore_all_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,8 +112,7 @@ def underscore_all_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def inspect_value_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage 4: text cells with the value recode rules applied in order."""
-    fixed = reconcile_facility_coordinates(spark, tables_dir)
-    return stages.inspect(fixed, read_table(spark, tables_dir, "value_recodes")).inspected
+    return cleaner.stage_table(spark, tables_dir, "4_inspected", "inspected")
 
 
 PROFILE_COLUMNS = ["DISTRICT", "REGION"]

@@ -139,6 +139,14 @@ def merge_as_text(lines: DataFrame, union_names: list[str]) -> DataFrame:
     )
 
 
+def merged_csv_lines(lines: DataFrame, union_names: list[str]) -> DataFrame:
+    """Each well-formed data line on the union columns as one CSV-formatted line
+    (column ``value``), quoted where needed, in union column order."""
+    located = _located(lines, union_names)
+    row = F.struct(*[_cell_at(F.col("name_pos")[i]).alias(f"c{i + 1}") for i in range(len(union_names))])
+    return located.select(F.to_csv(row, {"quote": '"', "escape": '"'}).alias("value"))
+
+
 def project_as_text(lines: DataFrame, names: list[str]) -> DataFrame:
     """The same cells as ``merge_as_text`` for some names, one column per name:
     ``(file_name, line_no, *names)``."""
