@@ -47,18 +47,22 @@ def fingerprint(df: DataFrame) -> str:
     """Identify the data behind a DataFrame without reading it when possible:
     the names, sizes and modification times of its files together with its
     (canonical) query plan, else a checksum of its rows."""
-    files = sorted(df.inputFiles())
+    files = df.inputFiles()
     spark = df.sparkSession
     if files:
+        # One row back to the driver however many files there are.
         meta = (
             spark.read.format("binaryFile")
             .load(files)
-            .select("path", "length", "modificationTime")
-            .orderBy("path")
-            .collect()
+            .select(
+                F.count(F.lit(1)).alias("n"),
+                F.sum(
+                    F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+                ).alias("h"),
+            )
+            .first()
         )
-        text = json.dumps([[r["path"], r["length"], str(r["modificationTime"])] for r in meta])
-        text += f":{df.semanticHash()}"
+        text = f"{meta['n']}:{meta['h']}:{df.semanticHash()}"
     else:
         row = df.select(
             F.count(F.lit(1)).alias("n"),
