@@ -42,21 +42,33 @@ def set_aside_duplicate_samples(spark: SparkSession, tables_dir: str) -> DataFra
 
 def duplicated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every merged row whose sample ID occurs more than once."""
-    return cleaner.stage_table(spark, tables_dir, "2_deduplicated", "duplicated")
+    return stages.deduplicate(merged(spark, tables_dir)).duplicated
 
 
 def duplicate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged rows per sample ID occurring more than once."""
-    return cleaner.stage_table(spark, tables_dir, "2_deduplicated", "duplicate_counts")
+    return dups.duplicate_counts(merged(spark, tables_dir), stages.SAMPLE)
 
 
 def samples_across_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample IDs found in more than one yearly sheet."""
-    return dups.keys_in_several_sources(merge_yearly_sheets(spark, tables_dir), stages.SAMPLE, stages.SOURCE)
+    return dups.keys_in_several_sources(merged(spark, tables_dir), stages.SAMPLE, stages.SOURCE)
+
+
+# The reports below are lazy plans over the same stage transforms the cleaner
+# runs; only the stage jobs above and below write the cleaner's tables.
 
 
 def _unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return set_aside_duplicate_samples(spark, tables_dir)
+    return stages.deduplicate(merged(spark, tables_dir)).unique
+
+
+def _fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stages.reconcile(_unique(spark, tables_dir), _fixes(spark, tables_dir)).fixed
+
+
+def _text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return values.text_cells(_fixed(spark, tables_dir), keep=stages.KEYS)
 
 
 def _fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +87,7 @@ def coordinate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position corrections naming no facility of the deduplicated table."""
-    return cleaner.stage_table(spark, tables_dir, "3_coordinates", "unmatched_fixes")
+    return coords.unmatched_fixes(_unique(spark, tables_dir), stages.FACILITY, _fixes(spark, tables_dir))
 
 
 def effective_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,12 +102,12 @@ def reconcile_facility_coordinates(spark: SparkSession, tables_dir: str) -> Data
 
 def remaining_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facilities that still have several positions once corrections apply."""
-    return stages.conflicts(reconcile_facility_coordinates(spark, tables_dir))
+    return stages.conflicts(_fixed(spark, tables_dir))
 
 
 def coordinate_inventory_after_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All facilities and positions with row counts once corrections apply."""
-    return stages.inventory(reconcile_facility_coordinates(spark, tables_dir))
+    return stages.inventory(_fixed(spark, tables_dir))
 
 
 def inspected_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,9 +117,7 @@ def inspected_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def underscore_all_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every blank run of every cell made ``_``."""
-    return values.text_cells(
-        reconcile_facility_coordinates(spark, tables_dir), keep=stages.KEYS, all_runs=True
-    )
+    return values.text_cells(_fixed(spark, tables_dir), keep=stages.KEYS, all_runs=True)
 
 
 def inspect_value_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +130,7 @@ PROFILE_COLUMNS = ["DISTRICT", "REGION"]
 
 def value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered counts of each district and region combination."""
-    return values.value_profile(inspected_text(spark, tables_dir), PROFILE_COLUMNS)
+    return values.value_profile(_text(spark, tables_dir), PROFILE_COLUMNS)
 
 
 def value_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +144,7 @@ INDEX_EDITS = [(0, "REGION", "CHECKED"), (1, "DISTRICT", "CHECKED")]
 
 def recode_by_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply corrections that name a combination by its profile index."""
-    edited = values.recode_by_index(inspected_text(spark, tables_dir), PROFILE_COLUMNS, INDEX_EDITS)
+    edited = values.recode_by_index(_text(spark, tables_dir), PROFILE_COLUMNS, INDEX_EDITS)
     return edited.select(*stages.KEYS, *PROFILE_COLUMNS)
 
 
