@@ -150,8 +150,9 @@ def recode(df: DataFrame, rules: Sequence[Recode] | DataFrame, match: str = "exa
 
     ``match='exact'``: each match column equals the value at the same position,
     null matching only null. ``match='membership'``: each match column holds a
-    non-null value found anywhere in the rule's values (the looser test of the
-    original interactive tool). The new value is taken literally.
+    non-null value found anywhere in the rule's values, position ignored (a
+    looser test: rule ``(x, y)`` also edits rows ``(y, x)`` and ``(x, x)``).
+    The new value is taken literally.
     """
     if match not in ("exact", "membership"):
         raise ValueError("match must be 'exact' or 'membership'")

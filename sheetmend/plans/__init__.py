@@ -1,8 +1,8 @@
 """Named jobs built from the operators, and the staged cleaner.
 
-Some jobs have a DuckDB reference query beside them (``<job>.sql`` in this
-folder), written against the input tables registered as views under their own
-names; the tests compare each job with its reference query.
+Some jobs have a DuckDB query beside them (``<job>.sql`` in this folder) that
+states the same result independently, written against the input tables
+registered as views under their own names; the tests compare each job with it.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Reference SQL of the jobs that have one, by job name."""
+def duckdb_sql() -> dict[str, str]:
+    """The DuckDB query of each job that has one, by job name."""
     out = {}
     for item in resources.files(__name__).iterdir():
         if item.name.endswith(".sql"):

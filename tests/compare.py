@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query as multisets of rows."""
+"""Compare a Spark result with a DuckDB query result as multisets of rows."""
 
 from __future__ import annotations
 
@@ -53,5 +53,5 @@ def diff(spark_rows: Counter, duck_rows: Counter, limit: int = 5) -> str:
     return (
         f"{sum(spark_rows.values())} vs {sum(duck_rows.values())} rows; "
         f"only in job ({len(only_spark)}): {sorted(only_spark, key=str)[:limit]}; "
-        f"only in reference ({len(only_duck)}): {sorted(only_duck, key=str)[:limit]}"
+        f"only in DuckDB ({len(only_duck)}): {sorted(only_duck, key=str)[:limit]}"
     )

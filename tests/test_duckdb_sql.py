@@ -1,4 +1,4 @@
-"""Each job that has a reference query gives the same rows as DuckDB running it."""
+"""Each job that has a DuckDB query gives the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -6,23 +6,23 @@ import pytest
 from compare import diff, duck_views, rows_of_duck, rows_of_spark
 from conftest import data_dir
 
-from sheetmend.plans import audit, landing, reference_sql, sheets
+from sheetmend.plans import audit, landing, duckdb_sql, sheets
 
 JOBS = {}
 for module in (sheets, audit, landing):
-    for name in reference_sql():
+    for name in duckdb_sql():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
 
 
-def test_every_reference_query_has_a_job():
-    assert set(reference_sql()) == set(JOBS)
+def test_every_duckdb_query_has_a_job():
+    assert set(duckdb_sql()) == set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference(spark, folder, name):
+@pytest.mark.parametrize("name", sorted(duckdb_sql()))
+def test_job_matches_duckdb(spark, folder, name):
     tables = data_dir(folder)
     got = rows_of_spark(JOBS[name](spark, tables))
-    want = rows_of_duck(duck_views(tables), reference_sql()[name])
+    want = rows_of_duck(duck_views(tables), duckdb_sql()[name])
     assert not diff(got, want), diff(got, want)
