@@ -89,9 +89,9 @@ def inspect(fixed: DataFrame, recodes: DataFrame | Sequence[values.Recode]) -> I
     """Stage 4: every data cell as text with its first blank run made ``_``, then
     the recode rules in order (positional, null-safe matching)."""
     before = values.text_cells(fixed, keep=KEYS)
-    rules = values.rules_from_table(recodes) if isinstance(recodes, DataFrame) else list(recodes)
-    values.validate_rules(rules, [c for c in before.columns if c not in KEYS])
-    return Inspected(before, values.recode(before, rules, "exact"))
+    if not isinstance(recodes, DataFrame):
+        values.validate_rules(recodes, [c for c in before.columns if c not in KEYS])
+    return Inspected(before, values.recode(before, recodes, "exact"))
 
 
 def inventory(df: DataFrame) -> DataFrame:

@@ -66,3 +66,26 @@ def test_global_index_matches_sorted_order(spark):
     got = [(r["ix"], r["id"]) for r in indexed.collect()]
     order = sorted(rows, key=lambda r: (r[0] is not None, (r[0] or "").encode("utf-8"), r[1], r[2]))
     assert sorted(got) == [(i + 1, r[2]) for i, r in enumerate(order)]
+
+
+def test_large_rule_path_matches_fold(spark):
+    rng = random.Random(23)
+    pool = ["a", "b", "c", None]
+    rows = [{"id": i, "A": rng.choice(pool), "B": rng.choice(pool)} for i in range(200)]
+    df = spark.createDataFrame(rows, "id int, A string, B string")
+    rules = []
+    for _ in range(12):
+        cols = rng.choice([("A",), ("B",), ("A", "B"), ("B", "A")])
+        vals = tuple(rng.choice(pool) for _ in cols)
+        rules.append(values.Recode(cols, vals, rng.choice(cols), rng.choice(["a", "b", "c", "z"])))
+    for match in ("exact", "membership"):
+        want = {r["id"]: (r["A"], r["B"]) for r in python_recode(rows, rules, match)}
+        joined = values.recode(df, rules, match, max_fold_rules=0)
+        assert {r["id"]: (r["A"], r["B"]) for r in joined.collect()} == want
+
+
+def test_large_rule_table_is_validated(spark):
+    df = spark.createDataFrame([("x", "y")], "A string, B string")
+    bad = spark.createDataFrame([(1, ["A", "C"], ["x", "y"], "A", "q")], values.RULE_SCHEMA)
+    with pytest.raises(values.RuleError):
+        values.recode(df, bad, max_fold_rules=0)
