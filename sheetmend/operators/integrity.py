@@ -33,7 +33,7 @@ SAMPLE_SHEET_PAIRINGS = {
 SAMPLE_SHEET_LEVELS = ["Region", "District", "HFname", "latitude", "longitude"]
 
 
-def text(name: str, df: DataFrame | None = None) -> Column:
+def text(name: str) -> Column:
     """A column as exact text with null read as the empty string."""
     return F.coalesce(col(name).cast(T.StringType()), F.lit(""))
 
@@ -148,3 +148,19 @@ def hierarchy_violations(
     return joined.where(F.col("prefix") != F.col("exp_prefix")).select(
         *[col(k) for k in keep], "sample", "current", "prefix", "exp_prefix"
     )
+
+
+def hierarchy_path_counts(
+    df: DataFrame, levels: Sequence[str], order_by: str | Sequence[str]
+) -> DataFrame:
+    """Rows per hierarchy value and ancestor path, with the first row of each path
+    and the number of distinct paths of the value: ``(current, prefix, rows,
+    first_order, paths)``. The path count is a second small aggregation joined
+    back, not a window over a value that may hold many rows."""
+    long = _hierarchy_long(df, levels, order_by)
+    per_path = long.groupBy("current", "prefix").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("__order").alias("first_order")
+    )
+    per_path = materialized(per_path)
+    paths = per_path.groupBy("current").agg(F.count(F.lit(1)).alias("paths"))
+    return lookup_join(per_path, paths, ["current"], "inner")

@@ -108,3 +108,16 @@ def rare_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = audit_sheet(spark, tables_dir)
     report = pairings.rare_pairings(df, text_columns(df))
     return save_report(report, work_dir(spark, "rare_events"), sep="\t")
+
+
+def hierarchy_conflict_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hierarchy values seen under more than one ancestor path, each path with its
+    row count and first line, so reviewers can fix the most common conflicts
+    first: ``(current, prefix, rows, first_line_no, paths)``, where ``paths`` is
+    the number of distinct paths of that value."""
+    per_path = integrity.hierarchy_path_counts(
+        audit_sheet(spark, tables_dir), integrity.SAMPLE_SHEET_LEVELS, ORDER_COL
+    )
+    return per_path.where(F.col("paths") > 1).select(
+        "current", "prefix", "rows", F.col("first_order").alias("first_line_no"), "paths"
+    )

@@ -253,3 +253,36 @@ def landing_repeated_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("__first_order.file_name").alias("first_file_name"),
         F.col("__first_order.line_no").alias("first_line_no"),
     )
+
+
+def landing_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploaded file: its header, how many header cells, and how many data
+    lines it has, how many are well formed, quarantined or blank, to spot broken
+    uploads at a glance. ``(file_name, header, header_cells, data_lines,
+    well_formed, quarantined, blank_lines)``; every file with a header appears."""
+    raw = lines(spark, tables_dir)
+    file_headers = landing.headers(raw)
+    parsed = landing.parsed_lines(raw, file_headers)
+    counts = parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("__nonblank"),
+        F.count(F.when(F.col("well_formed"), 1)).alias("well_formed"),
+        F.count(F.when(~F.col("well_formed"), 1)).alias("quarantined"),
+    )
+    blanks = (
+        raw.where((F.col("line_no") > 1) & (F.col("line") == ""))
+        .groupBy("file_name")
+        .agg(F.count(F.lit(1)).alias("blank_lines"))
+    )
+    return (
+        file_headers.join(counts, "file_name", "left")
+        .join(blanks, "file_name", "left")
+        .select(
+            "file_name",
+            "header",
+            F.size("header_cells").cast("int").alias("header_cells"),
+            (F.coalesce("__nonblank", F.lit(0)) + F.coalesce("blank_lines", F.lit(0))).alias("data_lines"),
+            F.coalesce("well_formed", F.lit(0)).alias("well_formed"),
+            F.coalesce("quarantined", F.lit(0)).alias("quarantined"),
+            F.coalesce("blank_lines", F.lit(0)).alias("blank_lines"),
+        )
+    )

@@ -132,9 +132,19 @@ def test_typed_read_matches_python(spark):
     got = jobs.read_csv_typed(spark, tables)
     types = {(r["file_name"], r["position"]): r["inferred_type"] for r in got.select("file_name", "position", "inferred_type").distinct().collect()}
     assert types == want
-    sample = got.where(F.col("inferred_type") == "double").limit(50).collect()
-    for r in sample:
-        assert (r["double_value"] is None) == (r["long_value"] is None) or r["double_value"] is not None
+    values = {(name, no, pos): val for (name, no, pos, _col, val) in cells}
+    for r in got.collect():
+        val = values[(r["file_name"], r["line_no"], r["position"])]
+        typed = (r["long_value"], r["double_value"], r["string_value"])
+        if val == "":
+            assert typed == (None, None, None)
+        elif r["inferred_type"] == "bigint":
+            assert typed == (int(val), None, None)
+        elif r["inferred_type"] == "double":
+            assert typed[0] is None and typed[2] is None
+            assert typed[1] == float(val) or (val == "NaN" and typed[1] != typed[1])
+        else:
+            assert typed == (None, None, val)
 
 
 def test_header_reports(spark):
@@ -153,3 +163,19 @@ def test_header_reports(spark):
     layouts = jobs.header_layouts(spark, tables).collect()
     assert sum(r["files"] for r in layouts) == len(names)
     assert landing.LINE_SCHEMA.startswith("file_name")
+
+
+def test_file_profile_matches_python(spark):
+    tables = data_dir("sf0.001")
+    files = python_files(spark, tables)
+    want = set()
+    for name, lines in files.items():
+        header_line = lines[1].removeprefix(BOM)
+        header = split(header_line)
+        data = [line for no, line in lines.items() if no > 1]
+        blank = sum(1 for line in data if line == "")
+        good = sum(1 for line in data if line != "" and len(split(line)) == len(header))
+        bad = len(data) - blank - good
+        want.add((name, header_line, len(header), len(data), good, bad, blank))
+    got = {tuple(r) for r in jobs.landing_file_profile(spark, tables).collect()}
+    assert got == want
