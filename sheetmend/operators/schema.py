@@ -192,6 +192,37 @@ def stack_as_text(
     return out
 
 
+def union_as_text(sources: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    """Stack sources as text on the union of their raw column names, in
+    first-seen order, wide: a null, or a column a source lacks, is the empty
+    string, and text such as ``007`` is kept. Columns in ``keep`` are carried as
+    they are. Names that differ only in case would collide in one table and are
+    refused; normalise the headers first."""
+    union: list[str] = []
+    for df in sources.values():
+        for c in df.columns:
+            if c not in union:
+                union.append(c)
+    _check_unique([c.lower() for c in union], "text union (names differ only in case; normalise headers first)")
+    parts = []
+    for df in sources.values():
+        dtypes = {f.name: f.dataType for f in df.schema.fields}
+        cols = []
+        for c in union:
+            if c in keep:
+                value = col(c) if c in dtypes else F.lit(None)
+            elif c in dtypes:
+                value = F.coalesce(as_text(col(c), dtypes[c]), F.lit(""))
+            else:
+                value = F.lit("")
+            cols.append(value.alias(c))
+        parts.append(df.select(*cols))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=False)
+    return out
+
+
 def frame_catalog(
     spark: SparkSession, sources: Mapping[str, DataFrame], exclude: Sequence[str] = ()
 ) -> DataFrame:

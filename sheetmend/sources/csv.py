@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetmend.functions.text import csv_cells, strip_bom
 from sheetmend.operators.schema import HeaderError
+from sheetmend.runtime import lookup_join
 
 _READ_OPTIONS = {
     "header": "true",
@@ -43,15 +44,29 @@ def raw_header(spark: SparkSession, path: str) -> list[str]:
     return list(rows[0]["c"]) if rows else []
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def file_order() -> F.Column:
+    """A column that orders the rows of a file scan as they stand in their files:
+    file path, then the split's start offset, then the row's place in the scan.
+    Add it right after reading, before any shuffle."""
+    return F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+
+
+def read_csv_text(spark: SparkSession, path: str, order_col: str | None = None) -> DataFrame:
     """Read a CSV file with every cell as text under its raw header; an empty cell
-    is the empty string. A header that repeats a name is refused."""
+    is the empty string. A header that repeats a name is refused. With
+    ``order_col``, a column of that name keeps file order (see ``file_order``)."""
     names = raw_header(spark, path)
     if len(set(names)) != len(names):
         raise HeaderError(f"{path}: header repeats a name: {names}")
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     df = spark.read.options(**_READ_OPTIONS).schema(schema).option("enforceSchema", "true").csv(path)
-    return df.fillna("")
+    if order_col:
+        df = df.withColumn(order_col, file_order())
+    return df.fillna("", subset=names)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -75,12 +90,50 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def read_sources(
-    spark: SparkSession, paths: Mapping[str, str], text: bool = False
+    spark: SparkSession, paths: Mapping[str, str], text: bool = False, order_col: str | None = None
 ) -> dict[str, DataFrame]:
     """Read an ordered, labelled set of files, each under its own header (one scan
-    per file, so differing column orders never line up by position)."""
-    reader = read_csv_text if text else read_csv
-    return {label: reader(spark, p) for label, p in paths.items()}
+    per file, so differing column orders never line up by position). With
+    ``text`` and ``order_col``, the order column also carries the source's place
+    in ``paths`` first, so it orders rows across all sources."""
+    if not text:
+        return {label: read_csv(spark, p) for label, p in paths.items()}
+    out = {}
+    for i, (label, p) in enumerate(paths.items(), start=1):
+        df = read_csv_text(spark, p, order_col)
+        if order_col:
+            df = df.withColumn(order_col, F.struct(F.lit(i).alias("source"), F.col(order_col).alias("at")))
+        out[label] = df
+    return out
+
+
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw lines of text files as ``(file_name, line_no, line)``, line numbers from
+    1 within each file, so that uploaded CSV files can be checked line by line.
+
+    Line numbers are exact however files are split: rows are numbered within
+    each split by their place in the scan, and each split is offset by the line
+    counts of the splits before it in the same file (a small table). The files
+    are scanned twice rather than held: a scan of the same files gives the same
+    row numbers.
+    """
+    raw = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("file_name", "block").agg(
+        F.min("row").alias("first_row"), F.count(F.lit(1)).alias("lines")
+    )
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("offset", F.coalesce(F.sum("lines").over(before), F.lit(0)))
+    numbered = lookup_join(raw, offsets.drop("lines"), ["file_name", "block"], "inner")
+    return numbered.select(
+        "file_name",
+        (F.col("offset") + F.col("row") - F.col("first_row") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",") -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -82,3 +83,56 @@ def test_csv_reader_and_writer_keep_cells(spark, scratch):
     write_tsv(df, tsv)
     back = spark.read.option("sep", "\t").option("header", True).option("escape", '"').csv(tsv)
     assert back.columns == df.columns and back.count() == 2
+
+
+def test_lines_of_files_are_numbered_exactly(spark, scratch):
+    from sheetmend.sources.csv import read_lines
+    from sheetmend.sources.landing import landing_cells
+
+    # made-up uploaded files: one spans several splits, one has a quoted comma
+    folder = os.path.join(scratch, "uploads")
+    os.makedirs(folder)
+    big = ["Sample ID,Region"] + [f"S{i},R{i % 7}" for i in range(20000)]
+    small = ["SAMPLE_ID,HF name", 'S1,"Clinic, Annex"', "", "S2,Post"]
+    for name, lines in {"a.csv": big, "b.csv": small}.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = read_lines(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in got:
+        by_file.setdefault(os.path.basename(r["file_name"]), {})[r["line_no"]] = r["line"]
+    assert by_file["a.csv"] == {i + 1: line for i, line in enumerate(big)}
+    assert by_file["b.csv"] == {i + 1: line for i, line in enumerate(small)}
+    cells = landing_cells(read_lines(spark, folder)).where(F.col("file_name").endswith("b.csv")).collect()
+    assert sorted((r["line_no"], r["column_name"], r["value"]) for r in cells) == [
+        (2, "HF name", "Clinic, Annex"), (2, "SAMPLE_ID", "S1"), (4, "HF name", "Post"), (4, "SAMPLE_ID", "S2")
+    ]
+
+
+def test_text_sources_keep_order_and_union(spark, scratch):
+    from sheetmend.operators.integrity import SAMPLE_SHEET_PAIRINGS, pairing_violations
+    from sheetmend.operators.schema import HeaderError, union_as_text
+    from sheetmend.sources.csv import read_sources
+
+    # made-up sheets with differing column orders
+    a = os.path.join(scratch, "a.csv")
+    b = os.path.join(scratch, "b.csv")
+    with open(a, "w") as f:
+        f.write("Sample_ID,Region,Region_code\nS1,North,N\nS2,North,NO\n")
+    with open(b, "w") as f:
+        f.write("Region_code,Region,Sample_ID,Age\nN,North,S3,007\n")
+    srcs = read_sources(spark, {"1": a, "2": b}, text=True, order_col="seen")
+    merged = union_as_text(srcs, keep=["seen"])
+    assert merged.columns == ["Sample_ID", "Region", "Region_code", "seen", "Age"]
+    rows = {r["Sample_ID"]: r for r in merged.collect()}
+    assert rows["S3"]["Age"] == "007" and rows["S1"]["Age"] == ""
+    rules = {"Region": SAMPLE_SHEET_PAIRINGS["Region"]}
+    got = [tuple(r) for r in pairing_violations(merged, "Sample_ID", rules, "seen").collect()]
+    assert got == [("S2", "Region", "North", "NO", "N")]
+    clash = {"x": spark.createDataFrame([("1",)], "Region string"), "y": spark.createDataFrame([("2",)], "REGION string")}
+    with pytest.raises(HeaderError):
+        union_as_text(clash)
