@@ -3,6 +3,8 @@ a missing cell the empty string, ``line_no`` giving file order)."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,12 +56,16 @@ def repeat_report(df: DataFrame) -> DataFrame:
 
 def write_audit_reports(df: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Write the three audit reports of a merged text sheet: pairings and
-    hierarchy with a header line, repeated lines whole and without one."""
-    return {
-        "pairings": save_report(pairing_report(df), f"{out_dir}/pairings"),
-        "hierarchy": save_report(hierarchy_report(df), f"{out_dir}/hierarchy"),
-        "repeats": save_report(repeat_report(df), f"{out_dir}/repeats", header=False),
+    hierarchy with a header line, repeated lines whole and without one. The three
+    are independent jobs and are submitted together."""
+    jobs = {
+        "pairings": lambda: save_report(pairing_report(df), f"{out_dir}/pairings"),
+        "hierarchy": lambda: save_report(hierarchy_report(df), f"{out_dir}/hierarchy"),
+        "repeats": lambda: save_report(repeat_report(df), f"{out_dir}/repeats", header=False),
     }
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def expected_pairings(spark: SparkSession, tables_dir: str) -> DataFrame:
