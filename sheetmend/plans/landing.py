@@ -182,47 +182,57 @@ def read_csv_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_landing_sheets_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All files stacked by normalised column name with one type per column.
-
-    Long form ``(file_name, line_no, column_name, column_type, long_value,
-    double_value, string_value)``, one row per cell of each well-formed line.
-    A normalised name is bigint if every file has it as bigint, double if each
-    file has bigint or double, else string; values are cast to that type (text
-    keeps the cell as written, an empty cell is null). Where one file has two
-    headers that normalise alike (``Region`` and ``REGION``), its last such
-    column is used, as in the text merge.
+    """All uploaded files stacked by normalised column name, one type per column.
+
+    ``(file_name, line_no, <one column per normalised header name>)``, columns in
+    first-seen order (file order, then position). A name's type is bigint when it
+    is bigint in every file that has it, double when each such file has bigint or
+    double, else string (see ``read_csv_typed``); each cell is cast to it, an
+    empty cell or a column the file lacks is null. Where one file has two headers
+    that normalise alike (``Region`` and ``REGION``), its last such column is
+    used, as in the text merge. Only well-formed lines are stacked.
     """
-    cells = ingest_landing_files(spark, tables_dir)
-    types = column_types_by_file(cells)
+    raw = lines(spark, tables_dir)
+    types = column_types_by_file(ingest_landing_files(spark, tables_dir))
     rank = (
         F.when(F.col("inferred_type") == "bigint", 0)
         .when(F.col("inferred_type") == "double", 1)
         .otherwise(2)
     )
-    per_name = types.groupBy("normalized").agg(F.max(rank).alias("__rank")).select(
-        "normalized",
-        F.when(F.col("__rank") == 0, "bigint")
-        .when(F.col("__rank") == 1, "double")
-        .otherwise("string")
-        .alias("column_type"),
+    first_seen = _catalog(spark, tables_dir).select(
+        normalize_name_col(F.col("column_name")).alias("normalized"), "source_index", "position"
     )
-    last = Window.partitionBy("file_name", "normalized")
-    chosen = materialized(
-        types.withColumn("__last", F.max("position").over(last))
-        .where(F.col("position") == F.col("__last"))
-        .join(per_name, "normalized")
-        .select("file_name", "position", "normalized", "column_type")
+    # One row per normalised name: its type and where it is first seen (names only).
+    per_name = (
+        types.groupBy("normalized")
+        .agg(F.max(rank).alias("__rank"))
+        .join(first_seen.groupBy("normalized").agg(F.min(F.struct("source_index", "position")).alias("__first")), "normalized")
+        .orderBy("__first")
+        .collect()
     )
-    joined = lookup_join(cells, chosen, ["file_name", "position"], "inner")
-    return joined.withColumns(landing.typed_values("column_type")).select(
-        "file_name",
-        "line_no",
-        F.col("normalized").alias("column_name"),
-        "column_type",
-        "long_value",
-        "double_value",
-        "string_value",
+    kinds = {0: "bigint", 1: "double", 2: "string"}
+    names = [r["normalized"] for r in per_name]
+    normalized = F.reverse(F.transform("header_cells", normalize_name_col))
+    file_headers = landing.headers(raw).withColumn(
+        "name_pos",
+        F.transform(
+            F.array(*[F.lit(n) for n in names]),
+            lambda n: F.when(
+                F.array_position(normalized, n) > 0,
+                F.size("header_cells") - F.array_position(normalized, n) + 1,
+            ).otherwise(F.lit(0)),
+        ),
     )
+    parsed = landing.parsed_lines(raw, file_headers).where(F.col("well_formed"))
+    columns = []
+    for i, r in enumerate(per_name):
+        pos = F.col("name_pos")[i]
+        cell = F.when(pos > 0, F.element_at("cells", pos.cast("int")))
+        cell = F.when(cell != "", cell)
+        kind = kinds[r["__rank"]]
+        value = cell if kind == "string" else cell.try_cast(kind)
+        columns.append(value.alias(r["normalized"]))
+    return parsed.select("file_name", "line_no", *columns)
 
 
 def column_types_by_file(cells: DataFrame) -> DataFrame:
