@@ -179,3 +179,50 @@ def test_file_profile_matches_python(spark):
         want.add((name, header_line, len(header), len(data), good, bad, blank))
     got = {tuple(r) for r in jobs.landing_file_profile(spark, tables).collect()}
     assert got == want
+
+
+def test_typed_merge_matches_python(spark):
+    tables = data_dir("sf0.001")
+    files = python_files(spark, tables)
+
+    def kind(vals):
+        filled = [v for v in vals if v != ""]
+        if filled and all(re.fullmatch(r"-?[0-9]+", v) and -(2**63) <= int(v) < 2**63 for v in filled):
+            return 0
+        number = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+        if filled and all(v == "NaN" or re.fullmatch(number, v) for v in filled):
+            return 1
+        return 2
+
+    norm = lambda h: h.replace(" ", "_").upper()
+    good, rank, order = {}, {}, []
+    for name in sorted(files):
+        header = split(files[name][1].removeprefix(BOM))
+        rows = {no: split(line) for no, line in files[name].items() if no > 1 and line != ""}
+        rows = {no: v for no, v in rows.items() if len(v) == len(header)}
+        good[name] = (header, rows)
+        for pos, h in enumerate(header):
+            if norm(h) not in order:
+                order.append(norm(h))
+            k = kind([v[pos] for v in rows.values()])
+            rank[norm(h)] = max(rank.get(norm(h), 0), k)
+    got = jobs.merge_landing_sheets_typed(spark, tables)
+    assert got.columns == ["file_name", "line_no", *order]
+    want = set()
+    for name, (header, rows) in good.items():
+        last = {norm(h): i for i, h in enumerate(header)}
+        for no, vals in rows.items():
+            out = []
+            for n in order:
+                v = vals[last[n]] if n in last else ""
+                if v == "":
+                    out.append(None)
+                elif rank[n] == 0:
+                    out.append(int(v))
+                elif rank[n] == 1:
+                    out.append("NaN" if v == "NaN" else float(v))
+                else:
+                    out.append(v)
+            want.add((name, no, *out))
+    nan_free = lambda r: tuple("NaN" if isinstance(x, float) and x != x else x for x in r)
+    assert {nan_free(r) for r in got.collect()} == want
