@@ -19,30 +19,33 @@ from sheetmend.runtime import lookup_join, materialized
 
 
 def _pair_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Counts keyed by column positions ``(i, x, j, y, count)``: small integer keys
-    hash and shuffle faster than repeated column names."""
+    """Counts keyed by one small integer per ordered column pair, ``k = i * c + j``,
+    and the two values: ``(k, x, y, count)``. Each column is turned to text once,
+    and one short key hashes and shuffles faster than two column names."""
+    c = len(cols)
+    values = df.select(*[text(name).alias(f"__v{i}") for i, name in enumerate(cols)])
     pairs = F.array(
         *[
             F.struct(
-                F.lit(a).cast("smallint").alias("i"),
-                text(cols[a]).alias("x"),
-                F.lit(b).cast("smallint").alias("j"),
-                text(cols[b]).alias("y"),
+                F.lit(a * c + b).cast("int").alias("k"),
+                F.col(f"__v{a}").alias("x"),
+                F.col(f"__v{b}").alias("y"),
             )
-            for a in range(len(cols))
-            for b in range(len(cols))
+            for a in range(c)
+            for b in range(c)
             if a != b
         ]
     )
-    return df.select(F.inline(pairs)).groupBy("i", "x", "j", "y").agg(F.count(F.lit(1)).alias("count"))
+    return values.select(F.inline(pairs)).groupBy("k", "x", "y").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _named(counts: DataFrame, cols: Sequence[str], *extra: str) -> DataFrame:
-    names = F.array(*[F.lit(c) for c in cols])
+def _named(counts: DataFrame, cols: Sequence[str], *extra) -> DataFrame:
+    names = F.array(*[F.lit(name) for name in cols])
+    c = len(cols)
     return counts.select(
-        F.element_at(names, F.col("i").cast("int") + 1).alias("first_header"),
+        F.element_at(names, (F.col("k") / c).cast("int") + 1).alias("first_header"),
         F.col("x").alias("first_value"),
-        F.element_at(names, F.col("j").cast("int") + 1).alias("second_header"),
+        F.element_at(names, (F.col("k") % c).cast("int") + 1).alias("second_header"),
         F.col("y").alias("second_value"),
         "count",
         *extra,
@@ -70,12 +73,12 @@ def rare_pairings(
     all of x's partners). Adds ``frac = count / total``.
 
     The pair counts are materialized once and read twice: to size each group
-    ``(A, x, B)`` with a partial aggregation, and to keep the rare pairs of the
+    ``(A, x, B)`` (one column-pair key and x) with a partial aggregation, and to keep the rare pairs of the
     groups in range, a lookup far smaller than the counts.
     """
     cols = list(cols) if cols is not None else list(df.columns)
     counts = materialized(_pair_counts(df, cols))
-    group = ["i", "x", "j"]
+    group = ["k", "x"]
     groups = (
         counts.groupBy(*group)
         .agg(F.count(F.lit(1)).alias("__partners"), F.sum("count").alias("__total"))
