@@ -98,8 +98,10 @@ def expected_hierarchy_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Second and later lines of each sample ID, in file order."""
-    return repeat_report(audit_sheet(spark, tables_dir))
+    """Second and later lines of each sample ID, in file order, written as whole
+    lines without a header."""
+    report = repeat_report(audit_sheet(spark, tables_dir))
+    return save_report(report, work_dir(spark, "repeat_report"), header=False)
 
 
 def cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,9 +112,18 @@ def _saved(df: DataFrame, label: str) -> DataFrame:
 
 
 def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every well-formed data line as text cells under its own file's header,
-    written as the cell table."""
-    return _saved(landing.landing_cells(lines(spark, tables_dir)), "landing_cells")
+    """Every well-formed data line as text cells under its own file's header.
+
+    Each file is read under its own header; lines whose cell count differs from
+    it are written to a quarantine table and give no cells; the cells are
+    written as the cell table, which is returned.
+    """
+    raw = lines(spark, tables_dir)
+    parsed = landing.parsed_lines(raw)
+    out = work_dir(spark, "landing_ingest")
+    landing.quarantine_of(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    landing.cells_of(parsed).write.mode("errorifexists").parquet(f"{out}/cells")
+    return spark.read.parquet(f"{out}/cells")
 
 
 def landing_ragged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,7 +62,12 @@ def parsed_lines(lines: DataFrame, file_headers: DataFrame | None = None) -> Dat
 def ragged_lines(lines: DataFrame) -> DataFrame:
     """Quarantine: data lines whose cell count differs from their header's:
     ``(file_name, line_no, line, header_cells, line_cells)``."""
-    return parsed_lines(lines).where(~F.col("well_formed")).select(
+    return quarantine_of(parsed_lines(lines))
+
+
+def quarantine_of(parsed: DataFrame) -> DataFrame:
+    """The ragged lines of ``parsed_lines`` output, as in ``ragged_lines``."""
+    return parsed.where(~F.col("well_formed")).select(
         "file_name",
         "line_no",
         "line",
