@@ -1,12 +1,14 @@
 """Session-level helpers: where jobs keep their files and how lookups are joined.
 
 Every folder a job writes lies under the shared checkpoint folder the cluster
-names in ``spark.checkpoint.dir``; each run takes a fresh sub-folder, so no job
-ever has to delete anything.
+names in ``spark.checkpoint.dir``; each run takes a fresh sub-folder (or, to
+resume, a stable one whose contents are never overwritten), so no job ever has
+to delete anything.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -54,8 +56,6 @@ def work_dir(spark: SparkSession, label: str, key: str | None = None) -> str:
 
 def stable_key(*parts: str) -> str:
     """A short stable folder name derived from text such as input paths."""
-    import hashlib
-
     text = "\x1f".join(os.path.abspath(p) if os.path.exists(p) else p for p in parts)
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
