@@ -20,7 +20,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -100,23 +100,30 @@ def _load(spark: SparkSession, attempt_dir: str, names: Sequence[str]) -> dict[s
 
 
 def _write_stage(
-    spark: SparkSession, stage_dir: str, fp: str, tables: Mapping[str, DataFrame]
+    spark: SparkSession, stage_dir: str, fp: str, tables: Mapping[str, DataFrame | Callable]
 ) -> dict[str, DataFrame]:
+    """Write one attempt of a stage. Tables given as DataFrames are independent and
+    are written together; a table given as a function is built, in order, from
+    the tables already saved (so work done for one is not redone for the next)."""
     attempt = f"{stage_dir}/{uuid.uuid4().hex}"
 
-    def save(name: str) -> tuple[str, DataFrame]:
-        tables[name].write.mode("errorifexists").parquet(f"{attempt}/{name}")
+    def save(name: str, df: DataFrame) -> tuple[str, DataFrame]:
+        df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
         saved = spark.read.parquet(f"{attempt}/{name}")
         write_csv(saved, f"{attempt}/{name}_csv")
         return name, saved
 
-    # The tables of a stage are independent jobs; submitting them together keeps
-    # the cluster busy while a small one finishes.
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        out = dict(pool.map(save, list(tables)))
+    ready = {n: t for n, t in tables.items() if isinstance(t, DataFrame)}
+    # Independent tables are separate jobs; submitting them together keeps the
+    # cluster busy while a small one finishes.
+    with ThreadPoolExecutor(max_workers=max(1, len(ready))) as pool:
+        out = dict(pool.map(lambda item: save(*item), list(ready.items())))
+    for name, build in tables.items():
+        if name not in ready:
+            out.update([save(name, build(out))])
     marker = spark.createDataFrame([(fp, attempt)], "fingerprint string, attempt string")
     marker.coalesce(1).write.mode("errorifexists").json(f"{attempt}/_complete")
-    return out
+    return {n: out[n] for n in tables}
 
 
 def clean(
@@ -188,9 +195,12 @@ def _coordinate_tables(unique: DataFrame, fixes: DataFrame) -> dict[str, DataFra
     return {"unmatched_fixes": r.unmatched, "fixed": r.fixed}
 
 
-def _inspect_tables(fixed: DataFrame, recodes: DataFrame) -> dict[str, DataFrame]:
-    i = stages.inspect(fixed, recodes)
-    return {"inspected_before_recodes": i.before_recodes, "inspected": i.inspected}
+def _inspect_tables(fixed: DataFrame, recodes: DataFrame) -> dict:
+    before = stages.text_form(fixed)
+    return {
+        "inspected_before_recodes": before,
+        "inspected": lambda saved: stages.recode_text(saved["inspected_before_recodes"], recodes),
+    }
 
 
 def run_on_tables(

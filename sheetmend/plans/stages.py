@@ -88,10 +88,21 @@ class Inspected:
 def inspect(fixed: DataFrame, recodes: DataFrame | Sequence[values.Recode]) -> Inspected:
     """Stage 4: every data cell as text with its first blank run made ``_``, then
     the recode rules in order (positional, null-safe matching)."""
-    before = values.text_cells(fixed, keep=KEYS)
+    before = text_form(fixed)
+    return Inspected(before, recode_text(before, recodes))
+
+
+def text_form(fixed: DataFrame) -> DataFrame:
+    """Stage 4's first step: every data cell as text, first blank run made ``_``."""
+    return values.text_cells(fixed, keep=KEYS)
+
+
+def recode_text(text: DataFrame, recodes: DataFrame | Sequence[values.Recode]) -> DataFrame:
+    """Stage 4's second step: the recode rules in order on the text table, with
+    positional, null-safe matching; the key columns are never recoded."""
     if not isinstance(recodes, DataFrame):
-        values.validate_rules(recodes, [c for c in before.columns if c not in KEYS])
-    return Inspected(before, values.recode(before, recodes, "exact"))
+        values.validate_rules(recodes, [c for c in text.columns if c not in KEYS])
+    return values.recode(text, recodes, "exact")
 
 
 def inventory(df: DataFrame) -> DataFrame:
