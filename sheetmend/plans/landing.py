@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -121,11 +123,22 @@ def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = lines(spark, tables_dir)
     parsed = landing.parsed_lines(raw)
     out = work_dir(spark, "landing_ingest")
-    landing.quarantine_of(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    landing.cells_of(parsed).write.mode("errorifexists").parquet(f"{out}/cells")
+    _write_together(
+        {
+            f"{out}/quarantine": landing.quarantine_of(parsed).write.mode("errorifexists").parquet,
+            f"{out}/cells": landing.cells_of(parsed).write.mode("errorifexists").parquet,
+        }
+    )
     return spark.read.parquet(f"{out}/cells")
 
 
+def _write_together(writes: dict) -> None:
+    """Run independent writes (path -> writer) as concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(write, path) for path, write in writes.items()]:
+            f.result()
+
+
 def landing_ragged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data lines whose cell count differs from their file's header, written as
     the quarantine table."""
@@ -150,13 +163,20 @@ def merge_landing_sheets_text(spark: SparkSession, tables_dir: str) -> DataFrame
     out = work_dir(spark, "landing_merge")
     raw = lines(spark, tables_dir)
     names = union_header(spark, tables_dir)
-    duplicate_headers(spark, tables_dir).write.mode("errorifexists").parquet(f"{out}/repeated_headers")
     header = spark.createDataFrame([(names,)], "names array<string>").select(
-        F.to_csv(F.struct(*[F.col("names")[i].alias(f"c{i + 1}") for i in range(len(names))]), {"quote": '"', "escape": '"'}).alias("value")
+        F.to_csv(
+            F.struct(*[F.col("names")[i].alias(f"c{i + 1}") for i in range(len(names))]),
+            {"quote": '"', "escape": '"'},
+        ).alias("value")
+    )
+    _write_together(
+        {
+            f"{out}/repeated_headers": duplicate_headers(spark, tables_dir).write.mode("errorifexists").parquet,
+            f"{out}/header": header.coalesce(1).write.mode("errorifexists").text,
+            f"{out}/lines": landing.merged_csv_lines(raw, names).write.mode("errorifexists").text,
+            f"{out}/merged": landing.merge_as_text(raw, names).write.mode("errorifexists").parquet,
+        }
     )
-    header.coalesce(1).write.mode("errorifexists").text(f"{out}/header")
-    landing.merged_csv_lines(raw, names).write.mode("errorifexists").text(f"{out}/lines")
-    landing.merge_as_text(raw, names).write.mode("errorifexists").parquet(f"{out}/merged")
     return spark.read.parquet(f"{out}/merged")
 
 
