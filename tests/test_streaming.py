@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -34,8 +35,9 @@ def shuffled_parts(spark, source, folder, parts, seed, headers_last=False):
     return paths
 
 
-def test_landing_stream_survives_restarts(spark, scratch):
-    tables = data_dir("sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_landing_stream_survives_restarts(spark, scratch, folder):
+    tables = data_dir(folder)
     lines = spark.read.parquet(f"{tables}/landing_lines.parquet")
     staged = os.path.join(scratch, "staged")
     incoming = os.path.join(scratch, "incoming")
@@ -54,8 +56,9 @@ def test_landing_stream_survives_restarts(spark, scratch):
     assert ragged == Counter(tuple(r) for r in landing.landing_ragged_lines(spark, tables).collect())
 
 
-def test_repeat_watch_in_any_order(spark, scratch):
-    tables = data_dir("sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_repeat_watch_in_any_order(spark, scratch, folder):
+    tables = data_dir(folder)
     sheet = spark.read.parquet(f"{tables}/audit_sheet.parquet")
     folder = os.path.join(scratch, "in")
     shuffled_parts(spark, sheet, folder, 5, seed=3)
