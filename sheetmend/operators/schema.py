@@ -24,7 +24,8 @@ class HeaderError(ValueError):
     """A header problem that would silently corrupt data if ignored."""
 
 
-def _check_unique(names: Sequence[str], where: str) -> None:
+def check_unique(names: Sequence[str], where: str) -> None:
+    """Raise ``HeaderError`` if two of ``names`` are equal (they would collide)."""
     seen: dict[str, int] = {}
     for i, n in enumerate(names):
         if n in seen:
@@ -41,7 +42,7 @@ def normalize_headers(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     raise ``HeaderError`` instead of producing two columns of one name.
     """
     new = [c if c in keep else normalize_name(c) for c in df.columns]
-    _check_unique(new, "normalised headers")
+    check_unique(new, "normalised headers")
     return df.toDF(*new)
 
 
@@ -118,14 +119,14 @@ def union_by_name(sources: Mapping[str, DataFrame], label_col: str | None = None
     order: list[str] = []
     types: dict[str, list[T.DataType]] = {}
     for df in sources.values():
-        _check_unique([c.lower() for c in df.columns], "union input (names differ only in case)")
+        check_unique([c.lower() for c in df.columns], "union input (names differ only in case)")
         for f in df.schema.fields:
             if f.name not in types:
                 order.append(f.name)
                 types[f.name] = []
             types[f.name].append(f.dataType)
     lowered = [c.lower() for c in order]
-    _check_unique(lowered, "union (names differ only in case; normalise headers first)")
+    check_unique(lowered, "union (names differ only in case; normalise headers first)")
     target = {c: _common_type(ts) for c, ts in types.items()}
     parts = []
     for label, df in sources.items():
@@ -203,7 +204,7 @@ def union_as_text(sources: Mapping[str, DataFrame], keep: Sequence[str] = ()) ->
         for c in df.columns:
             if c not in union:
                 union.append(c)
-    _check_unique([c.lower() for c in union], "text union (names differ only in case; normalise headers first)")
+    check_unique([c.lower() for c in union], "text union (names differ only in case; normalise headers first)")
     parts = []
     for df in sources.values():
         dtypes = {f.name: f.dataType for f in df.schema.fields}

@@ -202,7 +202,7 @@ def rename_across(spark: SparkSession, tables_dir: str) -> DataFrame:
     originals = _sheet_columns(spark, tables_dir)
     normalized = {label: [normalize_name(c) for c in names] for label, names in originals.items()}
     for label, names in normalized.items():
-        schema._check_unique(names, f"sheet {label}")
+        schema.check_unique(names, f"sheet {label}")
     final = schema.plan_renames(normalized, header_rename_rules(spark, tables_dir))
     rows = [
         (label, p, o, f)
