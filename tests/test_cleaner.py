@@ -136,3 +136,19 @@ def test_text_sources_keep_order_and_union(spark, scratch):
     clash = {"x": spark.createDataFrame([("1",)], "Region string"), "y": spark.createDataFrame([("2",)], "REGION string")}
     with pytest.raises(HeaderError):
         union_as_text(clash)
+
+
+def test_resume_after_stop_in_stage_two(spark, scratch):
+    tables = data_dir("sf0.001")
+    srcs, renames, fixes, recodes = inputs(spark, tables)
+    out = os.path.join(scratch, "run")
+    first = cleaner.clean(srcs, renames, fixes, recodes, out, upto="1_merged")
+    assert first.recomputed == ["1_merged"] and set(first.tables) == {"merged"}
+    # the stopped run had written part of stage 2 and no completion marker
+    first.tables["merged"].limit(3).write.parquet(os.path.join(out, "2_deduplicated", "stopped", "unique"))
+    resumed = cleaner.clean(srcs, renames, fixes, recodes, out, resume=True)
+    assert resumed.reused == ["1_merged"]
+    assert resumed.recomputed == ["2_deduplicated", "3_coordinates", "4_inspected"]
+    fresh = cleaner.clean(srcs, renames, fixes, recodes, os.path.join(scratch, "fresh"))
+    for name in ("unique", "duplicated", "duplicate_counts", "fixed", "inspected"):
+        assert rows(resumed.tables[name]) == rows(fresh.tables[name])
