@@ -15,7 +15,10 @@ from sheetmend.sources.tables import header_rename_rules, read_table, yearly_she
 
 
 def rows(df):
-    return Counter(tuple(r) for r in df.collect())
+    def same(x):
+        return "NaN" if isinstance(x, float) and x != x else x
+
+    return Counter(tuple(same(x) for x in r) for r in df.collect())
 
 
 def inputs(spark, tables):
