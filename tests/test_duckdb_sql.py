@@ -6,10 +6,10 @@ import pytest
 from compare import diff, duck_views, rows_of_duck, rows_of_spark
 from conftest import data_dir
 
-from sheetmend.plans import audit, landing, duckdb_sql, sheets
+from sheetmend.plans import audit, cleaner, duckdb_sql, landing, sheets
 
 JOBS = {}
-for module in (sheets, audit, landing):
+for module in (sheets, audit, landing, cleaner):
     for name in duckdb_sql():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
