@@ -7,9 +7,10 @@ from compare import diff, duck_views, rows_of_duck, rows_of_spark
 from conftest import data_dir
 
 from sheetmend.plans import audit, cleaner, duckdb_sql, landing, sheets
+from sheetmend.streaming import landing_stream, repeat_watch
 
 JOBS = {}
-for module in (sheets, audit, landing, cleaner):
+for module in (sheets, audit, landing, cleaner, landing_stream, repeat_watch):
     for name in duckdb_sql():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
