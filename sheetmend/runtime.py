@@ -18,8 +18,10 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast to every task.
+# Largest number of rows a lookup side may have to be broadcast to every task;
+# a session can change it with the setting named below.
 DEFAULT_BROADCAST_ROWS = 200_000
+BROADCAST_ROWS_SETTING = "spark.sheetmend.maxBroadcastRows"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -70,15 +72,20 @@ def lookup_join(
     small: DataFrame,
     on: Column | str | Sequence[str],
     how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Join a large table to a lookup table.
 
     The lookup side is broadcast only after checking that it holds at most
     ``max_broadcast_rows`` rows, which avoids shuffling the large side (and the
     skew of its hot keys). A larger lookup falls back to a shuffle join that
-    adaptive execution may still convert or split at run time.
+    adaptive execution may still convert or split at run time. The limit is the
+    session's ``spark.sheetmend.maxBroadcastRows`` unless given.
     """
+    if max_broadcast_rows is None:
+        max_broadcast_rows = int(
+            small.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
+        )
     if has_at_most(small, max_broadcast_rows):
         small = F.broadcast(small)
     return big.join(small, on, how)

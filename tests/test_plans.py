@@ -43,3 +43,14 @@ def test_sample_sheet_rules_are_one_scan(spark):
     df = audit.audit_sheet(spark, data_dir("sf0.001"))
     plan = plan_of(integrity.expected_pairings(df, integrity.SAMPLE_SHEET_PAIRINGS, "line_no"))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_lookups_over_the_limit_give_the_same_rows(spark):
+    tables = data_dir("sf0.001")
+    broadcast = sorted(map(tuple, sheets.coordinate_conflicts(spark, tables).collect()), key=str)
+    spark.conf.set("spark.sheetmend.maxBroadcastRows", "0")
+    try:
+        shuffled = sorted(map(tuple, sheets.coordinate_conflicts(spark, tables).collect()), key=str)
+    finally:
+        spark.conf.unset("spark.sheetmend.maxBroadcastRows")
+    assert broadcast == shuffled
