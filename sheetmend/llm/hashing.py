@@ -88,3 +88,12 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
         base += int(offsets[-1] - offsets[0])
     joined = data[0] if len(data) == 1 else np.concatenate(data) if data else np.zeros(0, np.uint8)
     return joined, np.concatenate(bounds)
+
+
+def row_ranges(bounds: np.ndarray, size: int = 1 << 20):
+    """Ranges of neighbouring texts that hold about ``size`` bytes together, or one longer text."""
+    i = 0
+    while i + 1 < len(bounds):
+        j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + size, "right")) - 1)
+        yield i, j
+        i = j
