@@ -111,28 +111,18 @@ def _summed(strings, docs, surroundings=None):
     return strings[order][at], group, np.minimum.reduceat(docs[order], at), around
 
 
-def _six_bytes(values: np.ndarray) -> bytes:
-    """The upper 48 bits; for these, chance meetings only cost a closer look."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+def _planes(values: np.ndarray) -> bytes:
+    """Whole numbers byte by byte: all lowest bytes first. High bytes that hardly change then
+    take no room once compressed."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def _from_six(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 6, 8), np.uint8)
-    out[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return out.reshape(-1).view(np.uint64)
+def _from_planes(data: bytes, kind=np.uint64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def _small_ints(values: np.ndarray) -> bytes:
-    """Whole numbers as differences to the smallest, in as few bytes as they need."""
-    low = values.min()
-    rest = values.astype(np.uint64) - np.uint64(int(low) % (1 << 64))
-    kind = np.min_scalar_type(int(rest.max()))
-    return np.array([low], np.int64).tobytes() + bytes([kind.itemsize]) + rest.astype(kind).tobytes()
-
-
-def _from_small(data: bytes) -> np.ndarray:
-    rest = np.frombuffer(data, f"u{data[8]}", offset=9).astype(np.int64)
-    return np.frombuffer(data, np.int64, 1) + rest
+def _ascending(values: np.ndarray) -> bytes:
+    return _planes(np.diff(values, prepend=np.uint64(0)))
 
 
 def _buckets(strings: np.ndarray, n: int) -> np.ndarray:
@@ -142,11 +132,13 @@ def _buckets(strings: np.ndarray, n: int) -> np.ndarray:
 
 
 def _notices(part: int, step: int, n: int, strings, firsts, surroundings=None):
+    """What a part tells about its strings. Trigger hashes lose their lowest bits: a chance
+    meeting of two only costs a closer look."""
     cuts = _buckets(strings, n)
-    rows = [(part, step, b, _six_bytes(strings[i:j]) if surroundings is not None else strings[i:j].tobytes(),
-             None if surroundings is None else _six_bytes(surroundings[i:j]), _small_ints(firsts[i:j]))
-            for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
-    return _table(rows, _NOTICE)
+    spared = np.uint64(0 if surroundings is None else 16)
+    return _table([(part, step, b, _ascending(strings[i:j] >> spared),
+                    None if surroundings is None else _planes(surroundings[i:j] >> spared), _planes(firsts[i:j]))
+                   for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i], _NOTICE)
 
 
 def _table(rows: list[tuple], schema: str) -> pa.Table:
@@ -161,9 +153,9 @@ def _answered(table: pa.Table) -> pa.Table:
     string have several surroundings?"""
     rows = table.to_pylist()
     exact = rows[0]["surroundings"] is None
-    strings = [np.frombuffer(r["strings"], np.uint64) if exact else _from_six(r["strings"]) for r in rows]
-    docs = np.concatenate([_from_small(r["firsts"]) for r in rows])
-    around = None if exact else np.concatenate([_from_six(r["surroundings"]) for r in rows])
+    strings = [np.cumsum(_from_planes(r["strings"]), dtype=np.uint64) for r in rows]
+    docs = np.concatenate([_from_planes(r["firsts"], np.int64) for r in rows])
+    around = None if exact else np.concatenate([_from_planes(r["surroundings"]) for r in rows])
     _, group, firsts, same = _summed(np.concatenate(strings), docs, around)
     first = docs == firsts[group]
     several = np.zeros(len(docs), bool) if exact else same[group] == np.uint64(0)
@@ -214,7 +206,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 50) -> DataFrame:
     are one document here and do not repeat each other. An empty table gives an
     empty result.
 
-    Documents are dealt to as many parts as the session has shuffle partitions;
+    Documents are dealt to twice as many parts as the session has shuffle partitions;
     one part's texts must fit in a task's memory.
     """
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -238,7 +230,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 50) -> DataFrame:
 
     by_part = docs.select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("part")).groupBy("part")
+        F.pmod(F.xxhash64("doc_id"), F.lit(2 * n)).cast("int").alias("part")).groupBy("part")
     settled = [by_part.applyInArrow(triggers, _NOTICE).groupBy("bucket").applyInArrow(_answered, _ANSWER)]
     settled.append(by_part.cogroup(settled[0].groupBy("part")).applyInArrow(suffixes, _NOTICE)
                    .groupBy("bucket").applyInArrow(_answered, _ANSWER))
