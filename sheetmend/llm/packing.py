@@ -27,31 +27,52 @@ from sheetmend.llm.hashing import row_ranges, text_buffer
 _encoders = {}
 #: Blank for Python but not for tokenizers.
 _RARE = regex.compile("[\x1c-\x1f]")
+#: Beyond these characters, lower case can depend on what stands next to a letter.
+_WIDE = regex.compile("[^\x00-\xff]")
+_MARKS = ".,;:!?"
 
 
 class _Encoder(dict):
-    """Token ids as bytes. Where a tokenizer drops blanks, each word between two blanks is
-    encoded once and remembered, up to ``remember`` words."""
+    """Token ids as bytes. Where a tokenizer drops blanks and case, each word between two
+    blanks is encoded once and remembered, up to about ``remember`` words."""
 
-    def __init__(self, definition: str, remember: int = 300_000) -> None:
+    def __init__(self, definition: str, remember: int = 800_000) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remember = remember
         alone = lambda *texts: [i for t in texts for i in self._tokenizer.encode(t, add_special_tokens=False).ids]
-        self._by_word = all(alone(f" {a}\n {b}\t") == alone(a, b) for a, b in (("A", "b"), ("it's", "'s"), ("9", "."), ("é", "?!")))
+        self._bar = alone("|")
+        self._by_word = len(self._bar) == 1 and all(alone(text) == alone(*parts) for text, parts in (
+            (" A\n b.\t", ("a", "b", ".")), ("It's  's", ("it's", "'s")), ("9 9!?", ("9", "9", "!?")), ("É é,.", ("é", "é", ",."))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self._by_word:
             return self._encoded(texts)
-        split = [None if _RARE.search(t) else t.split() for t in texts]
+        split = [None if _RARE.search(t) else (t if _WIDE.search(t) else t.lower()).split() for t in texts]
         if len(self) > self._remember:
             self.clear()
-        new = list({w for words in split if words for w in words if w not in self})
-        self.update(zip(new, self._encoded(new)))
+        self._learn({w for words in split if words for w in words if w not in self})
         return [self._encoded([t])[0] if words is None else b"".join(map(self.__getitem__, words))
                 for t, words in zip(texts, split)]
 
+    def _learn(self, new: set[str]) -> None:
+        # marks after a letter or digit are tokens of their own
+        marked = {w: stem for w in new if (stem := w.rstrip(_MARKS)) != w and stem.lower()[-1:].isalnum()}
+        parts = {*marked.values(), *(w[len(stem):] for w, stem in marked.items())}
+        alone = [w for w in (new - marked.keys()) | parts if w not in self]
+        # many words at a time, with bars between them, cost less than one by one
+        plain = [w for w in alone if "|" not in w]
+        for i in range(0, len(plain), 200):
+            some = plain[i : i + 200]
+            ids = np.frombuffer(self._encoded([" | ".join(some)])[0], "<u4")
+            cuts = np.flatnonzero(ids == self._bar[0])
+            for w, a, b in zip(some, [0, *(cuts + 1)], [*cuts, len(ids)]):
+                self[w] = ids[a:b].tobytes()
+        barred = [w for w in alone if "|" in w]
+        self.update(zip(barred, self._encoded(barred)))
+        self.update((w, self[stem] + self[w[len(stem):]]) for w, stem in marked.items())
+
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
