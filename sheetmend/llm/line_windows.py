@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A line without the blanks around it.
+_TRIMMED = "trim(BOTH ' \t\r\x0b\x0c' FROM l)"
+
 _WINDOWS = """transform(slice(arrays_zip(lines, slice(lines, 2, greatest(size(lines), 1)), slice(lines, 3, greatest(size(lines), 1))),
                               1, greatest(size(lines) - 2, 0)), three -> xxhash64(three))"""
 
@@ -31,14 +34,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     of the corpus shares is as cheap as any other.
     """
     own = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    lines = own.selectExpr("doc_id", "filter(transform(split(text, '\\n'), l -> trim(BOTH ' \\t\\r\\f\\x0B' FROM l)), l -> l <> '') AS lines")
+    lines = own.selectExpr("doc_id", f"filter(transform(split(text, '\\n'), l -> {_TRIMMED}), l -> l <> '') AS lines")
     firsts = (lines.selectExpr("doc_id", f"posexplode({_WINDOWS}) AS (place, window)")
               .groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("first"))
               .groupBy(F.col("first.doc_id").alias("first_id")).agg(F.collect_list("first.place").alias("firsts")))
     return (own.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")), "left")
             .selectExpr("doc_id", "split(text, '\\n') AS lines", "coalesce(firsts, array()) AS firsts")
             # the line number of each line with more than blanks
-            .selectExpr("doc_id", "lines", "firsts", "filter(transform(lines, (l, i) -> if(trim(BOTH ' \\t\\r\\f\\x0B' FROM l) <> '', i, -1)), i -> i >= 0) AS filled")
+            .selectExpr("doc_id", "lines", "firsts", f"filter(transform(lines, (l, i) -> if({_TRIMMED} <> '', i, -1)), i -> i >= 0) AS filled")
             .selectExpr("doc_id", "lines", "size(filled) AS n_lines", """array_distinct(flatten(transform(
                 array_except(if(size(filled) > 2, sequence(0, size(filled) - 3), array()), firsts), at -> slice(filled, at + 1, 3)))) AS gone""")
             .selectExpr("doc_id", "CAST(n_lines AS bigint) AS n_lines", "CAST(size(gone) AS bigint) AS n_removed", "lines",
