@@ -12,9 +12,11 @@ _FIRST_BLANK_RUN = r"(?U)^(\S*)\s+"
 _ANY_BLANK_RUN = r"(?U)\s+"
 
 # One CSV cell after its comma (a comma is put before the first cell): either a
-# quoted cell (a doubled quote inside stands for one quote) or plain text up to
-# the next comma. Every match holds its comma, so no match is empty.
-_CSV_CELL = r',("(?:[^"]|"")*"|[^,]*)'
+# quoted part (a doubled quote inside stands for one quote) with whatever follows
+# it, or plain text up to the next comma. Every match holds its comma, so no match is
+# empty. Nothing is ever given back, so a cell of any length needs no deep stack.
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_CSV_CELL = rf',({_QUOTED}[^,]*+|[^,]*+)'
 
 BYTE_ORDER_MARK = "﻿"
 
@@ -73,18 +75,18 @@ def csv_cells(line: Column) -> Column:
     """Split one CSV record into its cells.
 
     Comma separated, double-quote quoting, a doubled quote inside quotes is one
-    quote, commas inside quotes are text, nothing trimmed. An empty line gives an
-    empty array.
+    quote, commas inside quotes are text, nothing trimmed. Text after a closing quote
+    belongs to the cell. An empty line gives an empty array.
     """
     raw = F.when(
         line == "", F.array().cast("array<string>")
     ).otherwise(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL), 1))
 
     def unquote(cell: Column) -> Column:
-        quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
+        inside = F.regexp_extract(cell, f"^{_QUOTED}", 1)
+        after = cell.substr(F.length(inside) + 3, F.length(cell))
         return F.when(
-            quoted,
-            F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"')),
+            cell.rlike(f"^{_QUOTED}"), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         ).otherwise(cell)
 
     return F.transform(raw, unquote)

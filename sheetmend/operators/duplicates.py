@@ -58,7 +58,12 @@ def repeated_rows(df: DataFrame, key: str, order_by: str | Sequence[str]) -> Dat
     order_cols = [order_by] if isinstance(order_by, str) else list(order_by)
     order = F.struct(*[col(c) for c in order_cols]) if len(order_cols) > 1 else col(order_cols[0])
     tagged = df.withColumn("__order", order)
-    firsts = materialized(first_occurrences(tagged, key, F.col("__order")))
+    # a key on one row has no later one, so it stays out of the lookup
+    firsts = materialized(
+        tagged.groupBy(col(key).alias("__first_key"))
+        .agg(F.min("__order").alias("__first_order"), F.count(F.lit(1)).alias("__rows"))
+        .where("__rows > 1").drop("__rows")
+    )
     cond = null_safe_on(tagged, firsts, [(key, "__first_key")]) & (
         tagged["__order"] > firsts["__first_order"]
     )

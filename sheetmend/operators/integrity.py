@@ -82,13 +82,14 @@ def pairing_violations(
 ) -> DataFrame:
     """One row per input row and rule whose dependent differs from the expected
     one: ``(*keep, sample, pairing_type, 1st_value, obs_value, exp_value)``.
-    Rules are one-way."""
+    Rules are one-way. Only values with several dependents are looked up."""
     extra = [col(k) for k in keep] + [text(id_col).alias("sample")]
     long = _pairing_long(df, pairings, order_by, extra)
     expected = materialized(
         long.groupBy("pairing_type", "1st_value").agg(
-            F.min_by("obs_value", "__order").alias("exp_value")
-        )
+            F.min_by("obs_value", "__order").alias("exp_value"),
+            (F.min("obs_value") != F.max("obs_value")).alias("__varies"),
+        ).where("__varies").drop("__varies")
     )
     joined = lookup_join(long, expected, ["pairing_type", "1st_value"], "inner")
     return joined.where(F.col("obs_value") != F.col("exp_value")).select(
@@ -142,7 +143,10 @@ def hierarchy_violations(
     extra = [col(k) for k in keep] + [text(id_col).alias("sample")]
     long = _hierarchy_long(df, levels, order_by, extra, skip_top=True)
     expected = materialized(
-        long.groupBy("current").agg(F.min_by("prefix", "__order").alias("exp_prefix"))
+        long.groupBy("current").agg(
+            F.min_by("prefix", "__order").alias("exp_prefix"),
+            (F.min("prefix") != F.max("prefix")).alias("__varies"),
+        ).where("__varies").drop("__varies")
     )
     joined = lookup_join(long, expected, ["current"], "inner")
     return joined.where(F.col("prefix") != F.col("exp_prefix")).select(

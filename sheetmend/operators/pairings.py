@@ -20,7 +20,8 @@ from sheetmend.runtime import lookup_join, materialized
 
 def _pair_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Counts keyed by one small integer per ordered column pair, ``k = i * c + j``,
-    and the two values: ``(k, x, y, count)``. Each column is turned to text once,
+    and the two values: ``(k, x, y, count)``. Each pair is counted in one direction and
+    given in both. Each column is turned to text once,
     and one short key hashes and shuffles faster than two column names."""
     c = len(cols)
     values = df.select(*[text(name).alias(f"__v{i}") for i, name in enumerate(cols)])
@@ -32,11 +33,13 @@ def _pair_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 F.col(f"__v{b}").alias("y"),
             )
             for a in range(c)
-            for b in range(c)
-            if a != b
+            for b in range(a + 1, c)
         ]
     )
-    return values.select(F.inline(pairs)).groupBy("k", "x", "y").agg(F.count(F.lit(1)).alias("count"))
+    counts = values.select(F.inline(pairs)).groupBy("k", "x", "y").agg(F.count(F.lit(1)).alias("count"))
+    turned = (F.col("k") % c * c + F.floor(F.col("k") / c)).cast("int")
+    both = F.array(F.struct("k", "x", "y"), F.struct(turned.alias("k"), F.col("y").alias("x"), F.col("x").alias("y")))
+    return counts.select(F.inline(both), "count")
 
 
 def _named(counts: DataFrame, cols: Sequence[str], *extra) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -31,7 +32,7 @@ from pyspark.sql.utils import AnalysisException
 from sheetmend import __version__
 from sheetmend.operators import integrity
 from sheetmend.plans import stages
-from sheetmend.runtime import stable_key, work_dir
+from sheetmend.runtime import nothing_there, stable_key, work_dir
 from sheetmend.sources.csv import read_csv_export, write_csv
 from sheetmend.sources.tables import header_rename_rules, read_table, yearly_sheets
 
@@ -43,10 +44,18 @@ STAGE_TABLES = {
 }
 
 
+def _steps(df: DataFrame) -> str:
+    """The steps of a query as text that is the same in every session: without the numbers
+    that Spark gives to columns, and without how rows are dealt to tasks."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    steps = [re.sub(r"#\d+L?", "", line).strip("+-: ") for line in plan.splitlines()]
+    return "\n".join(s for s in steps if not s.startswith("Repartition "))
+
+
 def fingerprint(df: DataFrame) -> str:
     """Identify the data behind a DataFrame without reading it when possible:
-    the names, sizes and modification times of its files together with its
-    (canonical) query plan, else a checksum of its rows."""
+    the names, sizes and modification times of its files together with its schema
+    and the steps of its query, else a checksum of its rows."""
     files = df.inputFiles()
     spark = df.sparkSession
     if files:
@@ -62,7 +71,7 @@ def fingerprint(df: DataFrame) -> str:
             )
             .first()
         )
-        text = f"{meta['n']}:{meta['h']}:{df.semanticHash()}"
+        text = f"{meta['n']}:{meta['h']}:{df.schema.json()}:{_steps(df)}"
     else:
         row = df.select(
             F.count(F.lit(1)).alias("n"),
@@ -90,7 +99,9 @@ class CleanerRun:
 def _complete_attempts(spark: SparkSession, stage_dir: str) -> list[dict]:
     try:
         rows = spark.read.json(f"{stage_dir}/*/_complete").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_there(error):
+            raise
         return []
     return [r.asDict() for r in rows]
 
@@ -207,8 +218,8 @@ def run_on_tables(
     spark: SparkSession, tables_dir: str, resume: bool = True, upto: str | None = None
 ) -> CleanerRun:
     """Run the cleaner on the tables of a folder, keeping its stages in a folder of
-    the shared checkpoint area named after the tables folder, so later runs in the
-    session reuse them."""
+    the shared checkpoint area named after the tables folder, so later runs, in this
+    session or another, reuse them."""
     out_dir = work_dir(spark, "cleaner", stable_key(tables_dir))
     return clean(
         yearly_sheets(spark, tables_dir),
@@ -241,6 +252,38 @@ def resume_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, resume=True).tables["inspected"]
 
 
+#: Name of each saved table in ``stage_outputs``, and the cleaner's name for it.
+SAVED_TABLES = {
+    "merged": "merged",
+    "unique": "unique",
+    "duplicated": "duplicated",
+    "counts": "duplicate_counts",
+    "unmatched_fixes": "unmatched_fixes",
+    "coordinates": "fixed",
+    "inspected_text": "inspected_before_recodes",
+    "inspected": "inspected",
+}
+
+SAVED_COLUMNS = {name: "string" for name in (
+    "SOURCE", "LINE_NO", "SAMPLE_ID", "REGION", "DISTRICT", "HF_NAME", "LATITUDE", "LONGITUDE", "COLLECTION_DATE",
+    "AGE", "REGION_CODE", "DISTRICT_CODE", "HF_CODE", "SEX", "NOTES", "len", "seq")} | {
+    "LINE_NO": "bigint", "LATITUDE": "double", "LONGITUDE": "double", "len": "bigint", "seq": "bigint"}
+
+
+def stage_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of every table that the cleaner's stages saved, under one set of columns, to
+    check a resumed run stage by stage."""
+    saved = run_on_tables(spark, tables_dir, resume=True).tables
+    out = None
+    for label, name in SAVED_TABLES.items():
+        table = saved[name].withColumnsRenamed({"facility": "HF_NAME", "latitude": "LATITUDE", "longitude": "LONGITUDE"})
+        rows = table.select(F.lit(label).alias("stage_table"), *(
+            (F.col(c).try_cast(kind) if c in table.columns else F.lit(None).cast(kind)).alias(c)
+            for c, kind in SAVED_COLUMNS.items()))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def csv_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the cleaned table as CSV with header and read it back as text."""
     cleaned = resume_cleaning(spark, tables_dir)

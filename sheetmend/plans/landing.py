@@ -166,7 +166,7 @@ def merge_landing_sheets_text(spark: SparkSession, tables_dir: str) -> DataFrame
     header = spark.createDataFrame([(names,)], "names array<string>").select(
         F.to_csv(
             F.struct(*[F.col("names")[i].alias(f"c{i + 1}") for i in range(len(names))]),
-            {"quote": '"', "escape": '"'},
+            landing.CSV_TEXT,
         ).alias("value")
     )
     _write_together(
@@ -214,15 +214,16 @@ def merge_landing_sheets_typed(spark: SparkSession, tables_dir: str) -> DataFram
     """All uploaded files stacked by normalised column name, one type per column.
 
     ``(file_name, line_no, <one column per normalised header name>)``, columns in
-    first-seen order (file order, then position). A name's type is bigint when it
-    is bigint in every file that has it, double when each such file has bigint or
-    double, else string (see ``read_csv_typed``); each cell is cast to it, an
+    first-seen order (file order, then position). A name's type is bigint when all
+    its filled cells in all files are whole numbers, double when all are numbers, else
+    string (see ``read_csv_typed``), so a file that leaves it blank has no say; each cell is cast to it, an
     empty cell or a column the file lacks is null. Where one file has two headers
     that normalise alike (``Region`` and ``REGION``), its last such column is
     used, as in the text merge. Only well-formed lines are stacked.
     """
     raw = lines(spark, tables_dir)
-    types = column_types_by_file(ingest_landing_files(spark, tables_dir))
+    cells = ingest_landing_files(spark, tables_dir).withColumn("normalized", normalize_name_col(F.col("column_name")))
+    types = landing.column_types(cells, ["normalized"])
     rank = (
         F.when(F.col("inferred_type") == "bigint", 0)
         .when(F.col("inferred_type") == "double", 1)
@@ -264,13 +265,6 @@ def merge_landing_sheets_typed(spark: SparkSession, tables_dir: str) -> DataFram
     return parsed.select("file_name", "line_no", *columns)
 
 
-def column_types_by_file(cells: DataFrame) -> DataFrame:
-    """Inferred type per file and header position, with the normalised name."""
-    return landing.column_types(cells, ["file_name", "position", "column_name"]).withColumn(
-        "normalized", normalize_name_col(F.col("column_name"))
-    )
-
-
 def landing_repeated_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data lines whose sample ID already appeared on an earlier line of any file."""
     raw = lines(spark, tables_dir)

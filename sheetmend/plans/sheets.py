@@ -17,7 +17,8 @@ from sheetmend.operators import pairings
 from sheetmend.operators import schema
 from sheetmend.operators import values
 from sheetmend.plans import cleaner, stages
-from sheetmend.runtime import col
+from sheetmend.runtime import col, work_dir
+from sheetmend.sources.csv import read_sources, write_csv
 from sheetmend.sources.tables import header_rename_rules, read_data_table, read_table, yearly_sheets
 
 ORDER_COL = "line_no"
@@ -34,6 +35,25 @@ def merge_yearly_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaner.stage_table(spark, tables_dir, "1_merged", "merged")
 
 
+def merge_csv_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage 1 from files: write the yearly sheets as CSV, read each back under its own
+    header and merge them; the merged table is written as CSV too. Cells are text but
+    for the line number and position; an empty cell is null."""
+    out = work_dir(spark, "csv_sheets")
+    sheets = yearly_sheets(spark, tables_dir)
+    for label, sheet in sheets.items():
+        write_csv(sheet, f"{out}/{label}")
+    kinds = {ORDER_COL: "bigint", "latitude": "double", "longitude": "double"}
+    read = {
+        label: sheet.select(*(F.nullif(col(c), F.lit("")).cast(kinds.get(c, "string")).alias(c) for c in sheet.columns))
+        for label, sheet in read_sources(
+            spark, {label: f"{out}/{label}" for label in sheets}, text=True, multi_line=True).items()
+    }
+    merged_rows = stages.merge(read, header_rename_rules(spark, tables_dir), ORDER_COL)
+    write_csv(merged_rows, f"{out}/merged")
+    return merged_rows
+
+
 def set_aside_duplicate_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage 2: merged rows whose sample ID occurs exactly once (the cleaner also
     writes the set-aside rows and the count per repeated ID)."""

@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sheetmend.operators import coordinates as coords
 from sheetmend.operators import duplicates as dups
@@ -39,6 +40,8 @@ def merge(
     renamed = schema.rename_across(sources, renames, keep=[order_col])
     prepared = {}
     for label, df in renamed.items():
+        if taken := {c for c in df.columns if c != order_col and c.upper() in KEYS}:
+            raise schema.HeaderError(f"source {label!r}: {sorted(taken)} would collide with the added columns {KEYS}")
         df = df.withColumnRenamed(order_col, LINE_NO)
         prepared[label] = df.select(LINE_NO, *[col(c) for c in df.columns if c != LINE_NO])
     return schema.union_by_name(prepared, label_col=SOURCE)
@@ -102,6 +105,8 @@ def recode_text(text: DataFrame, recodes: DataFrame | Sequence[values.Recode]) -
     positional, null-safe matching; the key columns are never recoded."""
     if not isinstance(recodes, DataFrame):
         values.validate_rules(recodes, [c for c in text.columns if c not in KEYS])
+    elif recodes.where(F.arrays_overlap("match_columns", F.lit(KEYS))).limit(1).count():
+        raise ValueError(f"a recode rule names {' or '.join(KEYS)}, which say where a row came from")
     return values.recode(text, recodes, "exact")
 
 

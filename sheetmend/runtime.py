@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 # Largest number of rows a lookup side may have to be broadcast to every task;
 # a session can change it with the setting named below.
@@ -50,10 +51,16 @@ def work_dir(spark: SparkSession, label: str, key: str | None = None) -> str:
     """A folder for one job's outputs under the checkpoint root.
 
     With ``key`` the folder is stable, so a later run with the same key finds the
-    outputs of an earlier one (used to resume); without it each call is fresh.
+    outputs of an earlier one, also in another session (used to resume); without it
+    each call is fresh.
     """
-    leaf = key if key is not None else uuid.uuid4().hex
-    return "/".join([checkpoint_root(spark).rstrip("/"), "sheetmend", label, leaf])
+    root = checkpoint_root(spark)
+    if key is None:
+        key = uuid.uuid4().hex
+    else:
+        # Spark adds a folder of its own for each session to the one configured
+        root = spark.conf.get("spark.checkpoint.dir", None) or root
+    return "/".join([root.rstrip("/"), "sheetmend", label, key])
 
 
 def stable_key(*parts: str) -> str:
@@ -124,6 +131,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def nothing_there(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     """A join condition where null equals null, over (left column, right column) pairs."""
     cond = None

@@ -22,7 +22,7 @@ _READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "multiLine": "true",
+    "enforceSchema": "false",  # each file's own header must name the columns in this order
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -55,27 +55,39 @@ def file_order() -> F.Column:
     )
 
 
-def read_csv_text(spark: SparkSession, path: str, order_col: str | None = None) -> DataFrame:
-    """Read a CSV file with every cell as text under its raw header; an empty cell
-    is the empty string. A header that repeats a name is refused. With
-    ``order_col``, a column of that name keeps file order (see ``file_order``)."""
+def _single_names(spark: SparkSession, path: str) -> list[str]:
     names = raw_header(spark, path)
     if len(set(names)) != len(names):
         raise HeaderError(f"{path}: header repeats a name: {names}")
+    return names
+
+
+def read_csv_text(
+    spark: SparkSession, path: str, order_col: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Read a CSV file with every cell as text under its raw header; an empty cell
+    is the empty string. A header that repeats a name is refused, and so are files of one
+    folder whose headers differ. ``multi_line`` allows line breaks in cells, at the
+    cost of one task for each file. With
+    ``order_col``, a column of that name keeps file order (see ``file_order``)."""
+    names = _single_names(spark, path)
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    df = spark.read.options(**_READ_OPTIONS).schema(schema).option("enforceSchema", "true").csv(path)
+    df = spark.read.options(**_READ_OPTIONS).schema(schema).csv(path, multiLine=multi_line)
     if order_col:
         df = df.withColumn(order_col, file_order())
     return df.fillna("", subset=names)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read a CSV file with types. Without a schema, types are inferred once;
     integers become bigint, and dates and timestamps stay text. Pass a schema (or
     use ``read_csv_text``) to keep leading zeros."""
     if schema is None:
+        _single_names(spark, path)
         inferred = (
-            spark.read.options(**_READ_OPTIONS).option("inferSchema", "true").csv(path).schema
+            spark.read.options(**_READ_OPTIONS).option("inferSchema", "true").csv(path, multiLine=multi_line).schema
         )
         fields = []
         for f in inferred.fields:
@@ -86,21 +98,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
                 t = T.StringType()
             fields.append(T.StructField(f.name, t))
         schema = T.StructType(fields)
-    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path, multiLine=multi_line)
 
 
 def read_sources(
-    spark: SparkSession, paths: Mapping[str, str], text: bool = False, order_col: str | None = None
+    spark: SparkSession, paths: Mapping[str, str], text: bool = False, order_col: str | None = None,
+    multi_line: bool = False,
 ) -> dict[str, DataFrame]:
     """Read an ordered, labelled set of files, each under its own header (one scan
     per file, so differing column orders never line up by position). With
     ``text`` and ``order_col``, the order column also carries the source's place
     in ``paths`` first, so it orders rows across all sources."""
     if not text:
-        return {label: read_csv(spark, p) for label, p in paths.items()}
+        return {label: read_csv(spark, p, multi_line=multi_line) for label, p in paths.items()}
     out = {}
     for i, (label, p) in enumerate(paths.items(), start=1):
-        df = read_csv_text(spark, p, order_col)
+        df = read_csv_text(spark, p, order_col, multi_line)
         if order_col:
             df = df.withColumn(order_col, F.struct(F.lit(i).alias("source"), F.col(order_col).alias("at")))
         out[label] = df
@@ -154,4 +167,4 @@ def write_tsv(df: DataFrame, path: str) -> None:
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a folder written by ``write_csv`` under a known schema."""
-    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path, multiLine=True)

@@ -19,6 +19,12 @@ from sheetmend.runtime import lookup_join, materialized
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
+#: How cells become CSV text: quotes doubled, nothing trimmed.
+CSV_TEXT = {
+    "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"
+}
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``(file_name, header, header_cells)``, where ``header`` is
     line 1 without a leading byte-order mark and ``header_cells`` its cells."""
@@ -51,11 +57,14 @@ def parsed_lines(lines: DataFrame, file_headers: DataFrame | None = None) -> Dat
     """Non-empty data lines (line 2 on) with their file's header:
     ``(file_name, line_no, line, header_cells, cells, well_formed)`` plus any extra
     columns of ``file_headers``. A line is well formed when it has as many cells
-    as its header."""
+    as its header; a file without line 1 has a header of no cells, so none of its
+    lines is."""
     file_headers = materialized(file_headers if file_headers is not None else headers(lines))
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    joined = lookup_join(data, file_headers.drop("header"), "file_name", "inner")
-    joined = joined.withColumn("cells", csv_cells(F.col("line")))
+    joined = lookup_join(data, file_headers.drop("header"), "file_name", "left")
+    joined = joined.withColumns(
+        {"cells": csv_cells(F.col("line")), "header_cells": F.coalesce("header_cells", F.array().cast("array<string>"))}
+    )
     return joined.withColumn("well_formed", F.size("cells") == F.size("header_cells"))
 
 
@@ -149,7 +158,7 @@ def merged_csv_lines(lines: DataFrame, union_names: list[str]) -> DataFrame:
     (column ``value``), quoted where needed, in union column order."""
     located = _located(lines, union_names)
     row = F.struct(*[_cell_at(F.col("name_pos")[i]).alias(f"c{i + 1}") for i in range(len(union_names))])
-    return located.select(F.to_csv(row, {"quote": '"', "escape": '"'}).alias("value"))
+    return located.select(F.to_csv(row, CSV_TEXT).alias("value"))
 
 
 def project_as_text(lines: DataFrame, names: list[str]) -> DataFrame:

@@ -20,9 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmend import __version__
 from sheetmend.functions.text import csv_cells, strip_bom
-from sheetmend.runtime import lookup_join, work_dir
+from sheetmend.runtime import lookup_join, stable_key, work_dir
 from sheetmend.sources import landing
+from sheetmend.sources.tables import stream_source
 from sheetmend.streaming.batches import BatchTables
 
 HEADER_SCHEMA = "file_name string, header_cells array<string>"
@@ -108,8 +110,9 @@ def quarantined_lines(store: BatchTables) -> DataFrame:
 
 
 def incremental_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the uploaded lines into text cells and return the cells written."""
-    store = run_landing_stream(
-        spark, tables_dir, work_dir(spark, "landing_stream"), file_pattern="landing_lines.parquet"
-    )
+    """Stream the uploaded lines into text cells and return the cells written so far. A
+    later call takes up only lines that are new."""
+    folder, pattern = stream_source(spark, tables_dir, "landing_lines")
+    progress = work_dir(spark, "landing_stream", stable_key(tables_dir, __version__))
+    store = run_landing_stream(spark, folder, progress, file_pattern=pattern)
     return ingested_cells(store)

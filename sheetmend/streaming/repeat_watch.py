@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheetmend.runtime import lookup_join, materialized, null_safe_on, work_dir
-from sheetmend.sources.tables import read_table
+from sheetmend import __version__
+from sheetmend.runtime import lookup_join, materialized, null_safe_on, stable_key, work_dir
+from sheetmend.sources.tables import read_table, stream_source
 from sheetmend.streaming.batches import BatchTables
 
 ROW_SCHEMA = "line_no bigint, sample string"
@@ -75,9 +76,10 @@ def repeats(store: BatchTables, id_col: str = "Sample_ID") -> DataFrame:
 
 
 def streaming_repeat_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the audit sheet and return the repeated-sample lines found."""
+    """Stream the audit sheet and return the repeated-sample lines found so far. A later
+    call takes up only rows that are new."""
     schema = read_table(spark, tables_dir, "audit_sheet").schema
-    store = run_repeat_watch(
-        spark, tables_dir, schema, work_dir(spark, "repeat_watch"), file_pattern="audit_sheet.parquet"
-    )
+    folder, pattern = stream_source(spark, tables_dir, "audit_sheet")
+    progress = work_dir(spark, "repeat_watch", stable_key(tables_dir, __version__))
+    store = run_repeat_watch(spark, folder, schema, progress, file_pattern=pattern)
     return repeats(store)

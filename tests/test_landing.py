@@ -204,8 +204,10 @@ def test_typed_merge_matches_python(spark):
         for pos, h in enumerate(header):
             if norm(h) not in order:
                 order.append(norm(h))
-            k = kind([v[pos] for v in rows.values()])
-            rank[norm(h)] = max(rank.get(norm(h), 0), k)
+            if filled := [v[pos] for v in rows.values() if v[pos] != ""]:
+                rank[norm(h)] = max(rank.get(norm(h), 0), kind(filled))
+            else:  # a file that leaves the column blank has no say
+                rank.setdefault(norm(h), -1)
     got = jobs.merge_landing_sheets_typed(spark, tables)
     assert got.columns == ["file_name", "line_no", *order]
     want = set()
@@ -217,7 +219,7 @@ def test_typed_merge_matches_python(spark):
                 v = vals[last[n]] if n in last else ""
                 if v == "":
                     out.append(None)
-                elif rank[n] == 0:
+                elif rank[n] == 0:  # only filled cells get here
                     out.append(int(v))
                 elif rank[n] == 1:
                     out.append("NaN" if v == "NaN" else float(v))
