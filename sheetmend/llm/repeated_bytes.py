@@ -209,7 +209,9 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 50) -> DataFrame:
     Documents are dealt to twice as many parts as the session has shuffle partitions;
     one part's texts must fit in a task's memory.
     """
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # each part writes a row for each of n ranges of strings, so a few large ranges are best
+    n = max(1, partitions // 2)
 
     def triggers(key, table):
         part = _Part(table, min_length)
@@ -230,7 +232,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 50) -> DataFrame:
 
     by_part = docs.select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(2 * n)).cast("int").alias("part")).groupBy("part")
+        F.pmod(F.xxhash64("doc_id"), F.lit(2 * partitions)).cast("int").alias("part")).groupBy("part")
     settled = [by_part.applyInArrow(triggers, _NOTICE).groupBy("bucket").applyInArrow(_answered, _ANSWER)]
     settled.append(by_part.cogroup(settled[0].groupBy("part")).applyInArrow(suffixes, _NOTICE)
                    .groupBy("bucket").applyInArrow(_answered, _ANSWER))
