@@ -1,7 +1,7 @@
 """Value co-occurrence between columns and rare pairings.
 
-Every ordered pair of different columns is generated from the row itself with
-one ``inline`` of a fixed array (no self-join), and counted with a partial
+Every pair of different columns is generated from the row itself with one
+``inline`` of a fixed array (no self-join), and counted with a partial
 aggregation, so low-cardinality pairs collapse before the shuffle. Rare pairings
 are candidates for review: a value of one column that goes with a handful of
 values of another, one of them only rarely, often marks a typo.
@@ -19,10 +19,9 @@ from sheetmend.runtime import lookup_join, materialized
 
 
 def _pair_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Counts keyed by one small integer per ordered column pair, ``k = i * c + j``,
-    and the two values: ``(k, x, y, count)``. Each pair is counted in one direction and
-    given in both. Each column is turned to text once,
-    and one short key hashes and shuffles faster than two column names."""
+    """Rows per pair of columns, in one direction, and their two values:
+    ``(k, x, y, count)``. One small integer ``k = i * c + j`` names the columns; it
+    hashes and shuffles faster than two names. Each column is turned to text once."""
     c = len(cols)
     values = df.select(*[text(name).alias(f"__v{i}") for i, name in enumerate(cols)])
     pairs = F.array(
@@ -36,7 +35,11 @@ def _pair_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             for b in range(a + 1, c)
         ]
     )
-    counts = values.select(F.inline(pairs)).groupBy("k", "x", "y").agg(F.count(F.lit(1)).alias("count"))
+    return values.select(F.inline(pairs)).groupBy("k", "x", "y").agg(F.count(F.lit(1)).alias("count"))
+
+
+def _both_ways(counts: DataFrame, c: int) -> DataFrame:
+    """Each counted pair of ``c`` columns, and the same pair with its columns swapped."""
     turned = (F.col("k") % c * c + F.floor(F.col("k") / c)).cast("int")
     both = F.array(F.struct("k", "x", "y"), F.struct(turned.alias("k"), F.col("y").alias("x"), F.col("x").alias("y")))
     return counts.select(F.inline(both), "count")
@@ -60,7 +63,7 @@ def cooccurrence(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     ``(first_header, first_value, second_header, second_value, count)``.
     Null reads as the empty string; counts sum to rows * c * (c - 1)."""
     cols = list(cols) if cols is not None else list(df.columns)
-    return _named(_pair_counts(df, cols), cols)
+    return _named(_both_ways(_pair_counts(df, cols), len(cols)), cols)
 
 
 def rare_pairings(
@@ -75,17 +78,19 @@ def rare_pairings(
     max_frac`` and ``count < max_count`` (all limits strict; the total is over
     all of x's partners). Adds ``frac = count / total``.
 
-    The pair counts are materialized once and read twice: to size each group
-    ``(A, x, B)`` (one column-pair key and x) with a partial aggregation, and to keep the rare pairs of the
-    groups in range, a lookup far smaller than the counts.
+    The pair counts are materialized once, in one direction, and read twice: to size
+    each group ``(A, x, B)`` (one column-pair key and x) with a partial aggregation,
+    and to keep the rare pairs of the groups in range. Groups too small to hold a rare
+    pair stay out of that lookup, so it is far smaller than the counts.
     """
     cols = list(cols) if cols is not None else list(df.columns)
-    counts = materialized(_pair_counts(df, cols))
+    counts = _both_ways(materialized(_pair_counts(df, cols)), len(cols))
     group = ["k", "x"]
     groups = (
         counts.groupBy(*group)
         .agg(F.count(F.lit(1)).alias("__partners"), F.sum("count").alias("__total"))
         .where((F.col("__partners") > 1) & (F.col("__partners") < max_partners))
+        .where(F.lit(1) / F.col("__total") < max_frac)
     )
     joined = lookup_join(counts.where(F.col("count") < max_count), groups, group, "inner")
     frac = F.col("count") / F.col("__total")

@@ -4,15 +4,16 @@ Recode rules are replayable data: ``(seq, match_columns, match_values,
 target_column, new_value)``, applied in ``seq`` order, each seeing the edits of
 the rules before it. Because rules only look at the columns they name, they are
 applied to the distinct combinations of those columns (far fewer than rows) by
-folding the ordered rule list with the higher-order ``aggregate`` function; the
-combinations that change are then joined back to the rows.
+folding the ordered rules, a bounded number at a time, with the higher-order
+``aggregate`` function; the combinations that change are then joined back to the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,10 @@ from pyspark.sql import types as T
 
 from sheetmend.functions.text import as_text, underscore_all_blanks, underscore_first_blank
 from sheetmend.operators.indexing import with_global_index
-from sheetmend.runtime import checkpointed, col, has_at_most, lookup_join, materialized, null_safe_on
+from sheetmend.runtime import checkpointed, col, lookup_join, materialized, null_safe_on
 
-# Largest rule list applied as one folded literal inside the plan; longer rule
-# tables are applied with joins (see ``_recode_by_joins``).
-MAX_FOLD_RULES = 5_000
+# Rules that one plan holds; more are applied in turn, so many at a time.
+RULES_AT_ONCE = 1_000
 
 
 class RuleError(ValueError):
@@ -82,20 +82,17 @@ def value_conflicts(profile: DataFrame, first: str) -> DataFrame:
     return lookup_join(profile, crowded, null_safe_on(profile, crowded, [(first, "__first")]), "left_semi")
 
 
-def rules_from_table(rules: DataFrame) -> list[Recode]:
-    """Read a (small) rule table in ``seq`` order to the driver."""
-    out = []
-    for r in rules.orderBy("seq").collect():
-        out.append(
-            Recode(tuple(r["match_columns"]), tuple(r["match_values"]), r["target_column"], r["new_value"])
-        )
-    return out
+def rules_from_table(rules: DataFrame) -> Iterator[Recode]:
+    """The rules of a table in ``seq`` order; the driver holds one partition at a time."""
+    for r in rules.orderBy("seq").toLocalIterator():
+        yield Recode(tuple(r["match_columns"]), tuple(r["match_values"]), r["target_column"], r["new_value"])
 
 
-def validate_rules(rules: Sequence[Recode], columns: Sequence[str]) -> None:
+def validate_rules(rules: Iterable[Recode], columns: Sequence[str]) -> list[str]:
     """Every rule must name existing columns, one value per column, and a target
-    among its match columns."""
+    among its match columns. Returns the columns that the rules name."""
     known = set(columns)
+    named: dict[str, None] = {}
     for i, r in enumerate(rules, start=1):
         if not r.columns or len(r.columns) != len(r.values):
             raise RuleError(f"rule {i}: needs one value per match column")
@@ -104,6 +101,8 @@ def validate_rules(rules: Sequence[Recode], columns: Sequence[str]) -> None:
             raise RuleError(f"rule {i}: no column {missing[0]!r} in the table")
         if r.target not in r.columns:
             raise RuleError(f"rule {i}: target {r.target!r} is not one of its match columns")
+        named.update(dict.fromkeys(r.columns))
+    return list(named)
 
 
 def _rule_literal(rules: Sequence[Recode]) -> Column:
@@ -144,14 +143,11 @@ def _fold(state: Column, rules: Sequence[Recode], match: str) -> Column:
     return F.aggregate(_rule_literal(rules), state, step)
 
 
-RULE_SCHEMA = "seq bigint, match_columns array<string>, match_values array<string>, target_column string, new_value string"
-
-
 def recode(
     df: DataFrame,
     rules: Sequence[Recode] | DataFrame,
     match: str = "exact",
-    max_fold_rules: int = MAX_FOLD_RULES,
+    at_once: int = RULES_AT_ONCE,
 ) -> DataFrame:
     """Apply recode rules in order; later rules see earlier edits.
 
@@ -162,46 +158,30 @@ def recode(
     The new value is taken literally.
 
     Rules are applied to the distinct combinations of the columns they touch; the
-    combinations that change are joined back to the rows. A rule table of at most
-    ``max_fold_rules`` rows is folded over each combination inside the plan; a
-    longer one is applied with joins, round by round, so it never has to pass
-    through the driver.
+    combinations that change are joined back to the rows. Every ``at_once`` rules
+    are folded over each combination inside one plan.
     """
     if match not in ("exact", "membership"):
         raise ValueError("match must be 'exact' or 'membership'")
-    spark = df.sparkSession
-    if isinstance(rules, DataFrame):
-        table = rules
-        small = has_at_most(table, max_fold_rules)
-        rule_list = rules_from_table(table) if small else None
-    else:
-        rule_list = list(rules)
-        small = len(rule_list) <= max_fold_rules
-        table = None
-    if small:
-        validate_rules(rule_list, df.columns)
-        if not rule_list:
-            return df
-        touched = _touched([r.columns for r in rule_list])
-    else:
-        if table is None:
-            table = _rule_table(spark, rule_list)
-        touched = _validate_rule_table(table, df.columns)
+    in_order = lambda: rules_from_table(rules) if isinstance(rules, DataFrame) else iter(rules)
+    touched = validate_rules(in_order(), df.columns)
+    if not touched:
+        return df
     dtypes = {f.name: f.dataType for f in df.schema.fields}
     combos = df.select(
         *[as_text(col(c), dtypes[c]).alias(f"__old{i}") for i, c in enumerate(touched)]
     ).distinct()
-    if small:
-        state = F.map_from_arrays(
-            F.array(*[F.lit(c) for c in touched]),
-            F.array(*[F.col(f"__old{i}") for i in range(len(touched))]),
-        )
-        folded = materialized(combos.withColumn("__state", _fold(state, rule_list, match)))
-        finished = folded.withColumns(
-            {f"__new{i}": F.col("__state")[F.lit(c)] for i, c in enumerate(touched)}
-        ).drop("__state")
-    else:
-        finished = _recode_by_joins(combos, touched, table, match)
+    state = F.map_from_arrays(
+        F.array(*[F.lit(c) for c in touched]),
+        F.array(*[F.col(f"__old{i}") for i in range(len(touched))]),
+    )
+    left = in_order()
+    folded = combos.withColumn("__state", _fold(state, list(islice(left, at_once)), match))
+    while block := list(islice(left, at_once)):
+        folded = checkpointed(folded).withColumn("__state", _fold(F.col("__state"), block, match))
+    finished = materialized(folded).withColumns(
+        {f"__new{i}": F.col("__state")[F.lit(c)] for i, c in enumerate(touched)}
+    ).drop("__state")
     differs = [~F.col(f"__old{i}").eqNullSafe(F.col(f"__new{i}")) for i in range(len(touched))]
     changed = finished.where(reduce(lambda a, b: a | b, differs)).withColumn("__hit", F.lit(True))
     cond = null_safe_on(df, changed, [(c, f"__old{i}") for i, c in enumerate(touched)])
@@ -221,110 +201,6 @@ def recode(
     )
 
 
-def _touched(column_lists) -> list[str]:
-    touched: list[str] = []
-    for cols in column_lists:
-        for c in cols:
-            if c not in touched:
-                touched.append(c)
-    return touched
-
-
-def _rule_table(spark, rules: Sequence[Recode]) -> DataFrame:
-    rows = [(i, list(r.columns), list(r.values), r.target, r.new_value) for i, r in enumerate(rules)]
-    return spark.createDataFrame(rows, RULE_SCHEMA)
-
-
-def _validate_rule_table(rules: DataFrame, columns: Sequence[str]) -> list[str]:
-    """Check a large rule table with distributed queries; returns the touched
-    columns (the distinct match-column lists are few: they are column names)."""
-    bad = rules.where(
-        (F.size("match_columns") == 0)
-        | (F.size("match_columns") != F.size("match_values"))
-        | ~F.array_contains("match_columns", F.col("target_column"))
-    ).limit(1).collect()
-    if bad:
-        raise RuleError(f"rule seq {bad[0]['seq']}: bad columns, values or target")
-    signatures = [tuple(r[0]) for r in rules.select("match_columns").distinct().collect()]
-    touched = _touched(signatures)
-    missing = [c for c in touched if c not in set(columns)]
-    if missing:
-        raise RuleError(f"a rule names no column {missing[0]!r} of the table")
-    return touched
-
-
-def _recode_by_joins(combos: DataFrame, touched: list[str], rules: DataFrame, match: str) -> DataFrame:
-    """Apply a large ordered rule table to distinct combinations with joins.
-
-    Each combination carries its current values and the ``seq`` of the last rule
-    applied to it. A round joins the combinations to the rules of each
-    match-column signature (equality, or membership of the first column then a
-    check of the rest), keeps rules after that ``seq``, and applies the earliest
-    one per combination. Rounds repeat until no combination matches another rule;
-    each round is checkpointed so lineage stays short.
-    """
-    n = len(touched)
-    where = {c: i for i, c in enumerate(touched)}
-    state = checkpointed(
-        combos.withColumn("__sid", F.monotonically_increasing_id())
-        .withColumns({f"__cur{i}": F.col(f"__old{i}") for i in range(n)})
-        .withColumn("__pos", F.lit(None).cast("bigint"))
-    )
-    signatures = [tuple(r[0]) for r in rules.select("match_columns").distinct().collect()]
-    by_signature = {}
-    for sig in signatures:
-        chosen = rules.where(F.col("match_columns") == F.array(*[F.lit(c) for c in sig]))
-        prepared = chosen.select(
-            F.col("seq").alias("__seq"),
-            F.col("match_values").alias("__vals"),
-            *[F.col("match_values")[k].alias(f"__v{k}") for k in range(len(sig))],
-            F.col("target_column").alias("__target"),
-            F.col("new_value").alias("__new"),
-        )
-        if match == "membership":
-            prepared = prepared.withColumn("__key", F.explode(F.array_distinct("__vals")))
-        by_signature[sig] = materialized(prepared)
-    while True:
-        picks = []
-        for sig, rs in by_signature.items():
-            cur = [state[f"__cur{where[c]}"] for c in sig]
-            later = state["__pos"].isNull() | (rs["__seq"] > state["__pos"])
-            if match == "exact":
-                cond = reduce(lambda a, b: a & b, [c.eqNullSafe(rs[f"__v{k}"]) for k, c in enumerate(cur)])
-                hits = state.join(rs, cond & later)
-            else:
-                hits = state.join(rs, (cur[0] == rs["__key"]) & later).where(
-                    reduce(
-                        lambda a, b: a & b,
-                        [c.isNotNull() & F.array_contains(rs["__vals"], c) for c in cur],
-                    )
-                )
-            picks.append(hits.select("__sid", F.struct("__seq", "__target", "__new").alias("__rule")))
-        union = picks[0]
-        for p in picks[1:]:
-            union = union.unionByName(p)
-        earliest = materialized(union.groupBy("__sid").agg(F.min("__rule").alias("__rule")))
-        if earliest.limit(1).count() == 0:
-            break
-        stepped = state.join(earliest, "__sid", "left")
-        hit = F.col("__rule").isNotNull()
-        state = checkpointed(
-            stepped.withColumns(
-                {
-                    f"__cur{i}": F.when(hit & (F.col("__rule.__target") == F.lit(c)), F.col("__rule.__new"))
-                    .otherwise(F.col(f"__cur{i}"))
-                    for c, i in where.items()
-                }
-            )
-            .withColumn("__pos", F.when(hit, F.col("__rule.__seq")).otherwise(F.col("__pos")))
-            .drop("__rule")
-        )
-    return state.select(
-        *[F.col(f"__old{i}") for i in range(n)],
-        *[F.col(f"__cur{i}").alias(f"__new{i}") for i in range(n)],
-    )
-
-
 def recode_by_index(
     df: DataFrame, cols: Sequence[str], edits: Sequence[tuple[int, str, str]]
 ) -> DataFrame:

@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-# Largest number of rows a lookup side may have to be broadcast to every task;
+# Largest size in bytes a lookup side may have to be broadcast to every task;
 # a session can change it with the setting named below.
-DEFAULT_BROADCAST_ROWS = 200_000
-BROADCAST_ROWS_SETTING = "spark.sheetmend.maxBroadcastRows"
+DEFAULT_BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES_SETTING = "spark.sheetmend.maxBroadcastBytes"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -69,31 +69,24 @@ def stable_key(*parts: str) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def size_in_bytes(df: DataFrame) -> int:
+    """About how many bytes the rows take in memory: the length of each value as text,
+    and 16 more for each value and row."""
+    values = [F.coalesce(F.octet_length(col(c).cast("string")), F.lit(0)) for c in df.columns]
+    row = sum(values, F.lit(16 * (len(values) + 1)).cast("long"))
+    return df.agg(F.sum(row)).first()[0] or 0
 
 
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: Column | str | Sequence[str],
-    how: str = "inner",
-    max_broadcast_rows: int | None = None,
-) -> DataFrame:
+def lookup_join(big: DataFrame, small: DataFrame, on: Column | str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join a large table to a lookup table.
 
-    The lookup side is broadcast only after checking that it holds at most
-    ``max_broadcast_rows`` rows, which avoids shuffling the large side (and the
-    skew of its hot keys). A larger lookup falls back to a shuffle join that
-    adaptive execution may still convert or split at run time. The limit is the
-    session's ``spark.sheetmend.maxBroadcastRows`` unless given.
+    The lookup side is broadcast only after checking that it takes no more bytes
+    than the session's ``spark.sheetmend.maxBroadcastBytes``, which avoids shuffling
+    the large side (and the skew of its hot keys). A larger lookup falls back to a
+    shuffle join that adaptive execution may still convert or split at run time.
     """
-    if max_broadcast_rows is None:
-        max_broadcast_rows = int(
-            small.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
-        )
-    if has_at_most(small, max_broadcast_rows):
+    limit = int(small.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if size_in_bytes(small) <= limit:
         small = F.broadcast(small)
     return big.join(small, on, how)
 

@@ -48,9 +48,9 @@ def test_sample_sheet_rules_are_one_scan(spark):
 def test_lookups_over_the_limit_give_the_same_rows(spark):
     tables = data_dir("sf0.001")
     broadcast = sorted(map(tuple, sheets.coordinate_conflicts(spark, tables).collect()), key=str)
-    spark.conf.set("spark.sheetmend.maxBroadcastRows", "0")
+    spark.conf.set("spark.sheetmend.maxBroadcastBytes", "-1")
     try:
         shuffled = sorted(map(tuple, sheets.coordinate_conflicts(spark, tables).collect()), key=str)
     finally:
-        spark.conf.unset("spark.sheetmend.maxBroadcastRows")
+        spark.conf.unset("spark.sheetmend.maxBroadcastBytes")
     assert broadcast == shuffled

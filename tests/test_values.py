@@ -32,7 +32,7 @@ def python_recode(rows, rules, match):
 def test_recode_on_2023_sheet_matches_python(spark, match):
     tables = data_dir("sf0.001")
     text = sheets._sheet_2023_text(spark, tables)
-    rules = values.rules_from_table(spark.read.parquet(f"{tables}/value_recodes.parquet"))
+    rules = list(values.rules_from_table(spark.read.parquet(f"{tables}/value_recodes.parquet")))
     cols = ["LINE_NO", "REGION", "DISTRICT", "HF_NAME", "SEX"]
     before = [r.asDict() for r in text.select(*cols).collect()]
     want = {r["LINE_NO"]: tuple(r[c] for c in cols) for r in python_recode(before, rules, match)}
@@ -68,7 +68,11 @@ def test_global_index_matches_sorted_order(spark):
     assert sorted(got) == [(i + 1, r[2]) for i, r in enumerate(order)]
 
 
-def test_large_rule_path_matches_fold(spark):
+RULES = "seq bigint, match_columns array<string>, match_values array<string>, target_column string, new_value string"
+
+
+@pytest.mark.parametrize("match", ["exact", "membership"])
+def test_rule_table_applied_in_parts_matches_python(spark, match):
     rng = random.Random(23)
     pool = ["a", "b", "c", None]
     rows = [{"id": i, "A": rng.choice(pool), "B": rng.choice(pool)} for i in range(200)]
@@ -78,14 +82,15 @@ def test_large_rule_path_matches_fold(spark):
         cols = rng.choice([("A",), ("B",), ("A", "B"), ("B", "A")])
         vals = tuple(rng.choice(pool) for _ in cols)
         rules.append(values.Recode(cols, vals, rng.choice(cols), rng.choice(["a", "b", "c", "z"])))
-    for match in ("exact", "membership"):
-        want = {r["id"]: (r["A"], r["B"]) for r in python_recode(rows, rules, match)}
-        joined = values.recode(df, rules, match, max_fold_rules=0)
-        assert {r["id"]: (r["A"], r["B"]) for r in joined.collect()} == want
+    table = spark.createDataFrame([(i, r.columns, r.values, r.target, r.new_value) for i, r in enumerate(rules)], RULES)
+    want = {r["id"]: (r["A"], r["B"]) for r in python_recode(rows, rules, match)}
+    # the table's rows arrive in another order than their numbers
+    got = values.recode(df, table.orderBy(F.desc("seq")), match, at_once=5)
+    assert {r["id"]: (r["A"], r["B"]) for r in got.collect()} == want
 
 
-def test_large_rule_table_is_validated(spark):
+def test_rule_table_is_validated(spark):
     df = spark.createDataFrame([("x", "y")], "A string, B string")
-    bad = spark.createDataFrame([(1, ["A", "C"], ["x", "y"], "A", "q")], values.RULE_SCHEMA)
-    with pytest.raises(values.RuleError):
-        values.recode(df, bad, max_fold_rules=0)
+    for bad in ((["A", "C"], ["x", "y"], "A"), (["A"], ["x", "y"], "A"), (["A"], ["x"], "B")):
+        with pytest.raises(values.RuleError):
+            values.recode(df, spark.createDataFrame([(1, ["A"], ["x"], "A", "q"), (2, *bad, "q")], RULES), at_once=1)
