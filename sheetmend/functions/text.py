@@ -32,9 +32,9 @@ def normalize_name_col(c: Column) -> Column:
 
 
 def loose_name_col(c: Column) -> Column:
-    """Looser header form for spotting variants: spaces trimmed at both ends, inner
-    spaces made ``_``, upper case."""
-    return normalize_name_col(F.trim(c))
+    """Looser header form for spotting variants: spaces trimmed at both ends, each
+    run of inner spaces made one ``_``, upper case."""
+    return F.upper(F.regexp_replace(F.trim(c), " +", "_"))
 
 
 def underscore_first_blank(c: Column) -> Column:
@@ -60,10 +60,16 @@ def round_decimal(c: Column, dtype: T.DataType, scale: int = 4) -> Column:
 
 def as_text(c: Column, dtype: T.DataType) -> Column:
     """A cell as text: decimals keep their scale (-2.5000), doubles their shortest
-    form (NaN as NaN), integers their digits; null stays null."""
+    decimal form (0.0005, NaN as NaN; with an exponent only if they have over 20 digits
+    before the point or over 18 after it), integers their digits; null stays null."""
     if isinstance(dtype, T.StringType):
         return c
-    return c.cast(T.StringType())
+    short = c.cast(T.StringType())
+    if not isinstance(dtype, T.DoubleType):
+        return short
+    plain = c.try_cast(T.DecimalType(38, 18))
+    digits = F.regexp_replace(plain.cast(T.StringType()), r"(\.[0-9]+?)0*$", "$1")
+    return F.when(F.contains(short, F.lit("E")) & (plain.cast(T.DoubleType()) == c), digits).otherwise(short)
 
 
 def strip_bom(c: Column) -> Column:

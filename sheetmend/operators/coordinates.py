@@ -59,6 +59,19 @@ def coordinate_conflicts(
     return several_positions(coordinate_inventory(df, entity, lat, lon, count_col), entity)
 
 
+def draft_fixes(conflicts: DataFrame, entity: str, lat: str, lon: str, count_col: str = "len") -> DataFrame:
+    """One position to settle on for each entity with several, to be reviewed: the complete
+    one on most rows, of equals the smallest. ``(facility, latitude, longitude, rows,
+    other_rows)``; entities without a name or a complete position are left out."""
+    complete = col(lat).isNotNull() & col(lon).isNotNull()
+    place = F.struct((-col(count_col)).alias("n"), col(lat).alias("lat"), col(lon).alias("lon"))
+    drafts = conflicts.where(col(entity).isNotNull()).groupBy(col(entity).alias("facility")).agg(
+        F.min(F.when(complete, place)).alias("best"), F.sum(col(count_col)).alias("total"))
+    return drafts.where("best is not null").select(
+        "facility", F.col("best.lat").alias("latitude"), F.col("best.lon").alias("longitude"),
+        (-F.col("best.n")).alias("rows"), (F.col("total") + F.col("best.n")).alias("other_rows"))
+
+
 def latest_fixes(
     fixes: DataFrame,
     seq: str = "seq",

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sheetmend.functions.text import loose_name_col, normalize_name_col
+from sheetmend.functions.text import loose_name_col, normalize_name, normalize_name_col
 from sheetmend.operators import integrity
 from sheetmend.operators import schema
 from sheetmend.operators.duplicates import first_occurrences
-from sheetmend.runtime import lookup_join, materialized, work_dir
+from sheetmend.runtime import col, lookup_join, materialized, work_dir
 from sheetmend.sources import landing
-from sheetmend.sources.tables import read_data_table
+from sheetmend.sources.csv import read_csv_text, write_csv
+from sheetmend.sources.tables import header_rename_rules, read_data_table
 
 LANDING_TABLE = "landing_lines"
 
@@ -180,6 +181,75 @@ def merge_landing_sheets_text(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(f"{out}/merged")
 
 
+# Spellings of uploaded header names, as normalised, and the agreed names.
+AGREED_NAMES = {
+    "_SAMPLE_ID_": "SAMPLE_ID", "HFNAME": "HF_NAME", "_HF__NAME": "HF_NAME", "LAT": "LATITUDE", "LON": "LONGITUDE",
+}
+AGREED_COLUMNS = [
+    "SAMPLE_ID", "REGION", "REGION_CODE", "DISTRICT", "DISTRICT_CODE", "HF_NAME", "HF_CODE", "LATITUDE",
+    "LONGITUDE", "AGE", "SEX", "SPECIES", "COLLECTION_DATE", "NOTES",
+]
+
+
+def merge_uploads_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All well-formed lines under agreed column names, written as one CSV text with its
+    header above the rows and read back from there.
+
+    Names are normalised, then renamed by the rename rules and ``AGREED_NAMES``; of
+    several columns of a file that end with one name, the last counts. An empty cell is
+    null. Returns ``file_name, line_no`` and ``AGREED_COLUMNS``; the text has all columns.
+    """
+    raw = lines(spark, tables_dir)
+    rules = [(normalize_name(old), normalize_name(new)) for old, new in header_rename_rules(spark, tables_dir)]
+    agreed = {}
+    for row in _catalog(spark, tables_dir).select(normalize_name_col(F.col("column_name")).alias("name")).distinct().collect():
+        name = row["name"]
+        for old, new in rules:
+            name = new if name == old else name
+        agreed[row["name"]] = AGREED_NAMES.get(name, name)
+    names = [*AGREED_COLUMNS, *sorted({*agreed.values()} - {*AGREED_COLUMNS})]
+    lookup = F.create_map(*[F.lit(x) for pair in agreed.items() for x in pair])
+    final = F.reverse(F.transform("header_cells", lambda name: lookup[normalize_name_col(name)]))
+    file_headers = landing.headers(raw).withColumn(
+        "from_end", F.transform(F.array(*[F.lit(n) for n in names]), lambda n: F.array_position(final, n).cast("int")))
+    parsed = landing.parsed_lines(raw, file_headers).where(F.col("well_formed"))
+    cell = lambda i: F.when(F.col("from_end")[i] > 0, F.element_at("cells", -F.col("from_end")[i]))
+    out = work_dir(spark, "uploads_csv")
+    write_csv(parsed.select("file_name", "line_no", *[cell(i).alias(n or "_") for i, n in enumerate(names)]), out)
+    return read_csv_text(spark, out, multi_line=True).select(
+        "file_name", F.col("line_no").cast("bigint").alias("line_no"),
+        *[F.nullif(col(c), F.lit("")).alias(c) for c in AGREED_COLUMNS])
+
+
+def _name_pairs(names: str):
+    """Every two of a sorted array of names, each with itself too, as rows ``name_a, name_b``."""
+    return F.inline(F.flatten(F.transform(names, lambda a, i: F.transform(
+        F.slice(names, i + 1, F.size(names)), lambda b: F.struct(a.alias("name_a"), b.alias("name_b"))))))
+
+
+def header_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header names that share values, which may be one column under two names:
+    ``name_a, name_b``, the distinct values of each and of both, their ``overlap`` (shared
+    by the smaller count) and how many files have both names.
+
+    Each value is grouped once with the names that hold it, which are few, so no value
+    is ever joined with itself."""
+    name = normalize_name_col(F.col("column_name")).alias("name")
+    cells = landing.landing_cells(lines(spark, tables_dir)).where("value <> ''").select("value", name)
+    pairs = lambda df, key: (df.groupBy(key).agg(F.array_sort(F.collect_set("name")).alias("names"))
+                             .select(_name_pairs("names")).groupBy("name_a", "name_b").count())
+    shared = materialized(pairs(cells, "value"))
+    together = pairs(column_catalog(spark, tables_dir).select("source", name), "source")
+    sizes = lambda side: shared.where("name_a = name_b").select(
+        F.col("name_a").alias(f"name_{side}"), F.col("count").alias(f"values_{side}"))
+    return (shared.where("name_a <> name_b").withColumnRenamed("count", "shared")
+            .join(sizes("a"), "name_a").join(sizes("b"), "name_b")
+            .join(together.withColumnRenamed("count", "together"), ["name_a", "name_b"], "left")
+            .select("name_a", "name_b", "values_a", "values_b", "shared",
+                    (F.col("shared") / F.least("values_a", "values_b")).alias("overlap"),
+                    F.coalesce("together", F.lit(0)).cast("bigint").alias("files_together")))
+
+
 def audit_landing_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pairing audit over all uploaded files merged as text, in upload order."""
     needed = ["Sample_ID"]

@@ -125,6 +125,11 @@ def remaining_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.conflicts(_fixed(spark, tables_dir))
 
 
+def draft_coordinate_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A position to settle on for each facility that corrections leave with several."""
+    return coords.draft_fixes(remaining_conflicts(spark, tables_dir), stages.FACILITY, stages.LAT, stages.LON)
+
+
 def coordinate_inventory_after_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All facilities and positions with row counts once corrections apply."""
     return stages.inventory(_fixed(spark, tables_dir))
