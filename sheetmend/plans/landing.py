@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from sheetmend.functions.text import loose_name_col, normalize_name, normalize_name_col
 from sheetmend.operators import integrity
 from sheetmend.operators import schema
+from sheetmend.operators import values
 from sheetmend.operators.duplicates import first_occurrences
+from sheetmend.plans import stages
 from sheetmend.runtime import col, lookup_join, materialized, work_dir
 from sheetmend.sources import landing
 from sheetmend.sources.csv import read_csv_text, write_csv
-from sheetmend.sources.tables import header_rename_rules, read_data_table
+from sheetmend.sources.tables import header_rename_rules, read_data_table, read_table
 
 LANDING_TABLE = "landing_lines"
 
@@ -221,6 +223,30 @@ def merge_uploads_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.nullif(col(c), F.lit("")).alias(c) for c in AGREED_COLUMNS])
 
 
+def clean_uploaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaner's stages over the merged uploads: rows of repeated sample IDs set aside,
+    positions corrected, values recoded.
+
+    Written in a fresh folder: ``set_aside`` and ``repeated_ids`` (with their rows),
+    ``unmatched_fixes``, ``coordinates``, ``cleaned`` (returned) and ``cleaned_csv``. A
+    position that is no decimal number is null.
+    """
+    out = work_dir(spark, "clean_uploads")
+    parts = stages.deduplicate(merge_uploads_to_csv(spark, tables_dir))
+    number = lambda c: F.when(F.trim(c).rlike(landing.DOUBLE_TEXT), F.trim(c).try_cast("double"))
+    placed = parts.unique.withColumns({c: number(F.col(c)) for c in (stages.LAT, stages.LON)})
+    reconciled = stages.reconcile(placed, read_table(spark, tables_dir, "coordinate_fixes"))
+    tables = {"set_aside": parts.duplicated, "repeated_ids": parts.counts,
+              "unmatched_fixes": reconciled.unmatched, "coordinates": reconciled.fixed}
+    _write_together({f"{out}/{name}": table.write.mode("errorifexists").parquet for name, table in tables.items()})
+    text = values.text_cells(spark.read.parquet(f"{out}/coordinates"), keep=["file_name", "line_no"])
+    cleaned = stages.recode_text(text, read_table(spark, tables_dir, "value_recodes"))
+    cleaned.write.mode("errorifexists").parquet(f"{out}/cleaned")
+    cleaned = spark.read.parquet(f"{out}/cleaned")
+    write_csv(cleaned, f"{out}/cleaned_csv")
+    return cleaned
+
+
 def _name_pairs(names: str):
     """Every two of a sorted array of names, each with itself too, as rows ``name_a, name_b``."""
     return F.inline(F.flatten(F.transform(names, lambda a, i: F.transform(

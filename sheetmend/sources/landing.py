@@ -172,7 +172,7 @@ def project_as_text(lines: DataFrame, names: list[str]) -> DataFrame:
 
 
 _LONG_TEXT = r"^-?[0-9]+$"
-_DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def column_types(cells: DataFrame, group: list[str]) -> DataFrame:
@@ -184,7 +184,7 @@ def column_types(cells: DataFrame, group: list[str]) -> DataFrame:
     v = F.col("value")
     filled = v != ""
     is_long = v.rlike(_LONG_TEXT) & F.expr("try_cast(value AS bigint)").isNotNull()
-    is_double = (v.rlike(_DOUBLE_TEXT) | (v == "NaN")) & F.expr("try_cast(value AS double)").isNotNull()
+    is_double = (v.rlike(DOUBLE_TEXT) | (v == "NaN")) & F.expr("try_cast(value AS double)").isNotNull()
     types = cells.groupBy(*group).agg(
         F.bool_and(~filled | is_long).alias("__all_long"),
         F.bool_and(~filled | is_double).alias("__all_double"),

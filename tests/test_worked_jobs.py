@@ -52,6 +52,20 @@ def test_uploaded_rows(spark, uploads):
         ("b.csv", 2, "S1", "North", None, " Al, pha", None)]
 
 
+def test_cleaned_uploads(spark, scratch):
+    lines = ["Sample_ID,Region,HF name,lat,lon,Age", "S1,North  East x,Alpha, -1.00005 ,3e1,5", "S2,Nroth,Beta,1d,NaN,", "S3,North,Alpha,0,0,1", "S3,,,,,", ",,Delta,,,", "S4,North,Gamma,1,2"]
+    save(spark, scratch, "landing_lines", "file_name string, line_no bigint, line string", [("a.csv", i, x) for i, x in enumerate(lines, start=1)])
+    save(spark, scratch, "header_renames", "seq bigint, old_name string, new_name string", [(1, "no such", "SEX")])
+    save(spark, scratch, "coordinate_fixes", "seq bigint, facility string, latitude double, longitude double", [(1, "Delta", 1.0, 2.0), (2, "Omega", 1.0, 2.0)])
+    save(spark, scratch, "value_recodes", "seq bigint, match_columns array<string>, match_values array<string>, target_column string, new_value string",
+         [(1, ["REGION", "HF_NAME"], ["Nroth", "Beta"], "REGION", "North")])
+    cleaned = landing.clean_uploaded_files(spark, scratch)
+    assert cleaned.columns == ["file_name", "line_no", *landing.AGREED_COLUMNS]
+    assert rows_of(cleaned.select("line_no", "SAMPLE_ID", "REGION", "HF_NAME", "LATITUDE", "LONGITUDE", "AGE")) == [
+        (2, "S1", "North_East x", "Alpha", "-1.0001", "30.0000", "5"), (3, "S2", "North", "Beta", None, None, None),
+        (6, None, None, "Delta", "1.0000", "2.0000", None)]
+
+
 @pytest.fixture()
 def yearly(spark, scratch):
     place = "latitude double, longitude double"
