@@ -134,6 +134,23 @@ def correct_coordinates(
     ).drop("__fix_entity", "__fix_lat", "__fix_lon")
 
 
+def position_changes(
+    df: DataFrame, entity: str, lat: str, lon: str, fixes: DataFrame, keys: Sequence[str], scale: int = 4
+) -> DataFrame:
+    """What ``correct_coordinates`` changes beyond rounding: ``keys`` of the row, the
+    correction's ``seq``, ``column_name``, and the rounded value before and after as text.
+    Values that stay as they were give no row."""
+    latest = latest_fixes(fixes, scale=scale).select(
+        F.col("facility").alias("__fix_entity"), F.col("seq").cast("bigint").alias("__fix_seq"),
+        F.col("latitude").alias("__fix_lat"), F.col("longitude").alias("__fix_lon"))
+    rounded = fix_precision(df.select(*[col(c) for c in [*keys, entity, lat, lon]]), [lat, lon], scale)
+    cells = [F.struct(F.lit(name).alias("column_name"), col(name).cast("string").alias("old_value"), F.col(new).cast("string").alias("new_value"))
+             for name, new in ((lat, "__fix_lat"), (lon, "__fix_lon"))]
+    return (lookup_join(rounded, latest, col(entity) == F.col("__fix_entity"))
+            .select(*[col(k) for k in keys], F.col("__fix_seq").alias("seq"), F.inline(F.array(*cells)))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+
+
 def unmatched_fixes(df: DataFrame, entity: str, fixes: DataFrame, fix_entity: str = "facility") -> DataFrame:
     """Corrections whose entity equals no entity of ``df`` (exact comparison);
     every such correction row is returned as given."""

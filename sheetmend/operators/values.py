@@ -39,6 +39,11 @@ class Recode:
     values: tuple[str | None, ...]
     target: str
     new_value: str | None
+    seq: int | None = None
+
+
+# What rules changed in one combination of values, in order.
+_CHANGES = "array<struct<seq:bigint,column_name:string,old_value:string,new_value:string>>"
 
 
 def text_cells(df: DataFrame, keep: Sequence[str] = (), all_runs: bool = False) -> DataFrame:
@@ -85,7 +90,7 @@ def value_conflicts(profile: DataFrame, first: str) -> DataFrame:
 def rules_from_table(rules: DataFrame) -> Iterator[Recode]:
     """The rules of a table in ``seq`` order; the driver holds one partition at a time."""
     for r in rules.orderBy("seq").toLocalIterator():
-        yield Recode(tuple(r["match_columns"]), tuple(r["match_values"]), r["target_column"], r["new_value"])
+        yield Recode(tuple(r["match_columns"]), tuple(r["match_values"]), r["target_column"], r["new_value"], r["seq"])
 
 
 def validate_rules(rules: Iterable[Recode], columns: Sequence[str]) -> list[str]:
@@ -116,6 +121,7 @@ def _rule_literal(rules: Sequence[Recode]) -> Column:
                 F.array(*[text(v) for v in r.values]).alias("vals"),
                 text(r.target).alias("target"),
                 text(r.new_value).alias("new"),
+                F.lit(r.seq).cast("bigint").alias("seq"),
             )
             for r in rules
         ]
@@ -137,12 +143,48 @@ def _fold(state: Column, rules: Sequence[Recode], match: str) -> Column:
         )
 
     def step(acc: Column, r: Column) -> Column:
-        edited = F.transform_values(acc, lambda k, v: F.when(k == r["target"], r["new"]).otherwise(v))
-        return F.when(matches(acc, r), edited).otherwise(acc)
+        cells, old = acc["cells"], acc["cells"][r["target"]]
+        change = F.struct(r["seq"].alias("seq"), r["target"].alias("column_name"), old.alias("old_value"), r["new"].alias("new_value"))
+        edited = F.struct(
+            F.transform_values(cells, lambda k, v: F.when(k == r["target"], r["new"]).otherwise(v)).alias("cells"),
+            F.concat(acc["changes"], F.array(change)).alias("changes"),
+        )
+        return F.when(matches(cells, r) & ~old.eqNullSafe(r["new"]), edited).otherwise(acc)
 
     return F.aggregate(_rule_literal(rules), state, step)
 
 
+def _recoded_combinations(
+    df: DataFrame, rules: Sequence[Recode] | DataFrame, match: str, at_once: int
+) -> tuple[list[str], DataFrame | None]:
+    """The columns that the rules name, and every distinct combination of their values:
+    as found (``__old0``, ...), as the rules leave it (``__new0``, ...), and the
+    ``__changes`` in between."""
+    if match not in ("exact", "membership"):
+        raise ValueError("match must be 'exact' or 'membership'")
+    in_order = lambda: rules_from_table(rules) if isinstance(rules, DataFrame) else iter(rules)
+    touched = validate_rules(in_order(), df.columns)
+    if not touched:
+        return [], None
+    dtypes = {f.name: f.dataType for f in df.schema.fields}
+    combos = df.select(
+        *[as_text(col(c), dtypes[c]).alias(f"__old{i}") for i, c in enumerate(touched)]
+    ).distinct()
+    cells = F.map_from_arrays(
+        F.array(*[F.lit(c) for c in touched]),
+        F.array(*[F.col(f"__old{i}") for i in range(len(touched))]),
+    )
+    state = F.struct(cells.alias("cells"), F.array().cast(_CHANGES).alias("changes"))
+    left = in_order()
+    folded = combos.withColumn("__state", _fold(state, list(islice(left, at_once)), match))
+    while block := list(islice(left, at_once)):
+        folded = checkpointed(folded).withColumn("__state", _fold(F.col("__state"), block, match))
+    return touched, materialized(folded).withColumns(
+        {f"__new{i}": F.col("__state.cells")[F.lit(c)] for i, c in enumerate(touched)}
+        | {"__changes": F.col("__state.changes")}
+    ).drop("__state")
+
+
 def recode(
     df: DataFrame,
     rules: Sequence[Recode] | DataFrame,
@@ -161,29 +203,11 @@ def recode(
     combinations that change are joined back to the rows. Every ``at_once`` rules
     are folded over each combination inside one plan.
     """
-    if match not in ("exact", "membership"):
-        raise ValueError("match must be 'exact' or 'membership'")
-    in_order = lambda: rules_from_table(rules) if isinstance(rules, DataFrame) else iter(rules)
-    touched = validate_rules(in_order(), df.columns)
+    touched, finished = _recoded_combinations(df, rules, match, at_once)
     if not touched:
         return df
-    dtypes = {f.name: f.dataType for f in df.schema.fields}
-    combos = df.select(
-        *[as_text(col(c), dtypes[c]).alias(f"__old{i}") for i, c in enumerate(touched)]
-    ).distinct()
-    state = F.map_from_arrays(
-        F.array(*[F.lit(c) for c in touched]),
-        F.array(*[F.col(f"__old{i}") for i in range(len(touched))]),
-    )
-    left = in_order()
-    folded = combos.withColumn("__state", _fold(state, list(islice(left, at_once)), match))
-    while block := list(islice(left, at_once)):
-        folded = checkpointed(folded).withColumn("__state", _fold(F.col("__state"), block, match))
-    finished = materialized(folded).withColumns(
-        {f"__new{i}": F.col("__state")[F.lit(c)] for i, c in enumerate(touched)}
-    ).drop("__state")
     differs = [~F.col(f"__old{i}").eqNullSafe(F.col(f"__new{i}")) for i in range(len(touched))]
-    changed = finished.where(reduce(lambda a, b: a | b, differs)).withColumn("__hit", F.lit(True))
+    changed = finished.drop("__changes").where(reduce(lambda a, b: a | b, differs)).withColumn("__hit", F.lit(True))
     cond = null_safe_on(df, changed, [(c, f"__old{i}") for i, c in enumerate(touched)])
     joined = lookup_join(df, changed, cond, "left")
     hit = F.col("__hit").isNotNull()
@@ -201,6 +225,24 @@ def recode(
     )
 
 
+def recode_changes(
+    df: DataFrame,
+    rules: Sequence[Recode] | DataFrame,
+    keys: Sequence[str],
+    match: str = "exact",
+    at_once: int = RULES_AT_ONCE,
+) -> DataFrame:
+    """What ``recode`` changes, rule by rule: ``keys`` of the row, the rule's ``seq``,
+    ``column_name``, and the cell's text just before and after the rule. A rule that
+    leaves a cell as it was gives no row."""
+    touched, finished = _recoded_combinations(df, rules, match, at_once)
+    if not touched:
+        return df.select(*[col(k) for k in keys], F.inline(F.array().cast(_CHANGES)))
+    changed = finished.where(F.size("__changes") > 0).select(*[f"__old{i}" for i in range(len(touched))], "__changes")
+    cond = null_safe_on(df, changed, [(c, f"__old{i}") for i, c in enumerate(touched)])
+    return lookup_join(df, changed, cond).select(*[col(k) for k in keys], F.inline("__changes"))
+
+
 def recode_by_index(
     df: DataFrame, cols: Sequence[str], edits: Sequence[tuple[int, str, str]]
 ) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from sheetmend import __version__
-from sheetmend.operators import integrity
+from sheetmend.operators import coordinates, integrity, values
 from sheetmend.plans import stages
 from sheetmend.runtime import nothing_there, stable_key, work_dir
 from sheetmend.sources.csv import read_csv_export, write_csv
@@ -284,6 +284,21 @@ def stage_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def correction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cell that a position correction or recode rule changed, with the rule and the
+    text before and after it. Rounding and underscores alone are not listed."""
+    saved = run_on_tables(spark, tables_dir, resume=True).tables
+    fixes, recodes = (read_table(spark, tables_dir, name) for name in ("coordinate_fixes", "value_recodes"))
+    logs = {
+        "coordinate_fixes": coordinates.position_changes(
+            saved["unique"], stages.FACILITY, stages.LAT, stages.LON, fixes, stages.KEYS),
+        "value_recodes": values.recode_changes(saved["inspected_before_recodes"], recodes, stages.KEYS),
+    }
+    moved, recoded = (log.select(*stages.KEYS, F.lit(name).alias("rule_table"), "seq", "column_name", "old_value", "new_value")
+                      for name, log in logs.items())
+    return moved.unionByName(recoded)
+
+
 def csv_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the cleaned table as CSV with header and read it back as text."""
     cleaned = resume_cleaning(spark, tables_dir)

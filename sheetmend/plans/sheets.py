@@ -15,6 +15,7 @@ from sheetmend.operators import coordinates as coords
 from sheetmend.operators import duplicates as dups
 from sheetmend.operators import pairings
 from sheetmend.operators import schema
+from sheetmend.operators import spellings
 from sheetmend.operators import values
 from sheetmend.plans import cleaner, stages
 from sheetmend.runtime import col, work_dir
@@ -197,6 +198,16 @@ def recode_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _replay_on_2023(spark, tables_dir, "membership")
 
 
+#: Columns whose spellings are compared, and the column within whose values that is done.
+SPELLED_COLUMNS = {"REGION": None, "DISTRICT": "REGION", "HF_NAME": "DISTRICT"}
+
+
+def draft_value_recodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of a region, district or facility with the usual spelling to use instead, to
+    be reviewed before they become recode rules."""
+    return spellings.usual_spellings(inspected_text(spark, tables_dir), SPELLED_COLUMNS)
+
+
 def facility_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facility codes that go with more than one facility name in 2023."""
     sheet = read_data_table(spark, tables_dir, "sheet_2023").select(

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
-from sheetmend.plans import audit, landing, sheets
+from sheetmend.operators import spellings
+from sheetmend.plans import audit, cleaner, landing, sheets
+from sheetmend.streaming import cleaning_stream
 
 
 def save(spark, folder, name, ddl, rows):
@@ -88,6 +92,67 @@ def test_yearly_sheets(spark, yearly):
     assert rows_of(sheets.draft_coordinate_fixes(spark, yearly)) == [("Alpha", Decimal("-1.2000"), Decimal("30.0000"), 2, 1)]
 
 
+@pytest.fixture()
+def recoded(spark, yearly):
+    save(spark, yearly, "value_recodes", "seq bigint, match_columns array<string>, match_values array<string>, target_column string, new_value string",
+         [(1, ["HF_NAME"], ["Alfa"], "HF_NAME", "Alpha"), (2, ["HF_NAME", "HF_CODE"], ["Alpha", "H1"], "HF_CODE", "H0"),
+          (3, ["HF_NAME"], ["Gamma"], "HF_NAME", "Gamma"), (4, ["HF_CODE", "HF_NAME"], [None, "Beta"], "HF_CODE", "H9"),
+          (5, ["HF_CODE"], ["H9"], "HF_CODE", None)])
+    return yearly
+
+
+def test_correction_log(spark, recoded):
+    assert rows_of(cleaner.correction_log(spark, recoded)) == sorted([
+        ("2021", 2, "coordinate_fixes", 2, "LATITUDE", "0.0005", "3.0001"), ("2021", 2, "coordinate_fixes", 2, "LONGITUDE", "10000000.0000", "4.0000"),
+        ("2021", 2, "value_recodes", 4, "HF_CODE", None, "H9"), ("2021", 2, "value_recodes", 5, "HF_CODE", "H9", None),
+        ("2023", 1, "value_recodes", 2, "HF_CODE", "H1", "H0"),
+        ("2023", 2, "value_recodes", 1, "HF_NAME", "Alfa", "Alpha"), ("2023", 2, "value_recodes", 2, "HF_CODE", "H1", "H0")], key=str)
+
+
+def test_cleaning_follows_arriving_rows(spark, recoded):
+    def arrive(name, rows):
+        sheet = spark.read.parquet(f"{recoded}/{name}.parquet")
+        spark.createDataFrame(rows, sheet.schema).write.mode("append").parquet(f"{recoded}/{name}.parquet")
+
+    def kept():
+        now = cleaning_stream.incremental_cleaning(spark, recoded)
+        assert rows_of(now) == rows_of(cleaner.clean_sample_sheets(spark, recoded))
+        return {r["SAMPLE_ID"] for r in now.collect()}
+
+    assert kept() == {"S2", "S3", "S4", "S5", "S6", "S7"}
+    # one ID comes again in another year, one twice at once, one for the third time; one is missing
+    arrive("sheet_2021", [(3, "S7", "Beta", 1.0, 2.0), (4, "S8", "Beta", 1.0, 2.0), (5, "S8", "Alpha", 1.0, 2.0), (6, None, "Alpha", 1.0, 2.0)])
+    arrive("sheet_2022", [(4, "S1", "Alpha", 1.0, 2.0)])
+    assert kept() == {"S2", "S3", "S4", "S5", "S6", None}
+    arrive("sheet_2022", [(5, None, "Alpha", 1.0, 2.0)])
+    assert kept() == kept() == {"S2", "S3", "S4", "S5", "S6"}
+
+
+def one_slip(a, b):
+    """Whether two strings are equal or one edit or swap of neighbours apart."""
+    drops = lambda s: {s[:i] + s[i + 1 :] for i in range(len(s))}
+    swaps = {a[:i] + a[i + 1] + a[i] + a[i + 2 :] for i in range(len(a) - 1)}
+    replaced = len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1
+    return a == b or replaced or a in drops(b) or b in drops(a) or b in swaps
+
+
+def test_usual_spellings(spark):
+    rng = random.Random(4)
+    names = ["", "_", "a", "B", "ab", "ba", "A b", "a\u00a0_B", "abc", "acb", "bcd", "abcd", "𝔸b", "𝔸𝔸b", "é", "aa", "aab", None]
+    rows = [(rng.choice(["x", "y", None]), rng.choice(names)) for _ in range(300)]
+    got = spellings.usual_spellings(spark.createDataFrame(rows, "area string, name string").repartition(3), {"name": "area", "area": None})
+    counts, want = Counter(rows), []
+    form = lambda s: "".join(s.lower().split()).replace("_", "")
+    for (area, name), n in counts.items():
+        versions = [(-m, other) for (where, other), m in counts.items()
+                    if where == area and None not in (name, other) and other != name and one_slip(form(name), form(other))]
+        if versions and min(versions) < (-n, name):
+            want.append(("name", area, name, n, min(versions)[1], -min(versions)[0]))
+    areas = Counter(area for area, _ in rows if area)
+    (few, n), (many, m) = sorted(areas.items(), key=lambda x: (x[1], -ord(x[0])))
+    assert rows_of(got) == sorted([*want, ("area", None, few, n, many, m)], key=str)
+
+
 def test_yearly_headers_and_text(spark, yearly):
     shared = {"HF_name": 2, "latitude": 3, "longitude": 4}
     own = [("2021", "Sample_ID", 1), ("2022", "sample_id", 5), ("2022", "Facility", 6), ("2023", "SAMPLE_ID", 7), ("2023", "HF_code", 8)]
