@@ -100,7 +100,8 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document without the passages of three or more lines that occurred before."""
+    """Each document without the passages of three or more lines, or the whole shorter text,
+    that occurred before."""
     return remove_repeated_lines(_table(spark, tables_dir, "documents"))
 
 

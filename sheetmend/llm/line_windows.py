@@ -1,8 +1,10 @@
 """Remove passages of three or more lines that already occurred in the corpus.
 
-Every three consecutive lines make a window, and windows overlap. For each window
-the corpus keeps its first place; a document loses the lines that its other
-windows cover.
+Every three consecutive lines make a window, and windows overlap. A text of one or
+two lines is a window of its own. For each window the corpus keeps its first place;
+a document loses the lines that its other windows cover.
+
+One or two lines that repeat inside a longer text are beyond this method.
 """
 
 from __future__ import annotations
@@ -14,12 +16,13 @@ from pyspark.sql import functions as F
 _TRIMMED = "trim(BOTH ' \t\r\x0b\x0c' FROM l)"
 
 _WINDOWS = """transform(slice(arrays_zip(lines, slice(lines, 2, greatest(size(lines), 1)), slice(lines, 3, greatest(size(lines), 1))),
-                              1, greatest(size(lines) - 2, 0)), three -> xxhash64(three))"""
+                              1, greatest(size(lines) - 2, least(size(lines), 1))), three -> xxhash64(three))"""
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Take out every line that lies in three consecutive lines which occurred before, in a
-    document with a smaller id or earlier in the same one.
+    document with a smaller id or earlier in the same one. A text of one or two lines is
+    taken out if a document with a smaller id has just the same lines.
 
     Takes ``doc_id`` (any orderable type) and ``text``; other columns are ignored. Lines
     are compared without the blanks around them; lines of blanks only are passed over
@@ -43,7 +46,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
             # the line number of each line with more than blanks
             .selectExpr("doc_id", "lines", "firsts", f"filter(transform(lines, (l, i) -> if({_TRIMMED} <> '', i, -1)), i -> i >= 0) AS filled")
             .selectExpr("doc_id", "lines", "size(filled) AS n_lines", """array_distinct(flatten(transform(
-                array_except(if(size(filled) > 2, sequence(0, size(filled) - 3), array()), firsts), at -> slice(filled, at + 1, 3)))) AS gone""")
+                array_except(if(size(filled) > 0, sequence(0, greatest(size(filled) - 3, 0)), array()), firsts), at -> slice(filled, at + 1, 3)))) AS gone""")
             .selectExpr("doc_id", "CAST(n_lines AS bigint) AS n_lines", "CAST(size(gone) AS bigint) AS n_removed", "lines",
                         "array_except(sequence(0, size(lines) - 1), gone) AS stay")
             # a generated row keeps filters on the result above these steps

@@ -110,7 +110,7 @@ def test_repeated_lines(made):
     for i, t in docs:
         lines = (t or "").split("\n")
         filled, gone = [k for k, line in enumerate(lines) if line.strip(" \t\r\x0b\x0c")], set()
-        for k in range(len(filled) - 2):
+        for k in range(max(len(filled) - 2, min(len(filled), 1))):
             window = tuple(lines[x].strip(" \t\r\x0b\x0c") for x in filled[k : k + 3])
             if window in seen:
                 gone |= set(filled[k : k + 3])
@@ -118,6 +118,12 @@ def test_repeated_lines(made):
         assert tuple(got[i])[1:] == (len(filled), len(gone), "\n".join(x for k, x in enumerate(lines) if k not in gone))
 
 
+def test_copies_of_short_texts(made):
+    texts = ["one line", "two\nlines", " one line\n", "two\n\nlines", "two", "one line\ntwo\nlines"]
+    got = by_id(line_windows.remove_repeated_lines(made(list(enumerate(texts)))))
+    assert [got[i].n_removed for i in range(6)] == [0, 0, 1, 2, 0, 0]
+
+
 def test_near_copies(made):
     docs = corpus(5)
     ids, prints = [i for i, _ in docs], []
