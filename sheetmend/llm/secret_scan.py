@@ -29,9 +29,12 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.8, "secret": 1.0, "token": 0.9, "apikey": 1.0,
              "privatekey": 1.0, "accesskey": 1.0, "credential": 0.8, "auth": 0.5}
 _NAMED = re.compile("passw|passphrase|pwd|secret|token|api[_-]?key|private[_-]?key|access[_-]?key|credential|auth", re.I | re.A)
-#: A name in any of the usual spellings (NAME, "name", obj.name, map["name"]), then = or :, then a value.
+#: A type between a name's colon and its =, such as str, Optional[str], string | null or &'static str.
+_TYPE = (r"""(?:&(?:'\w++\x20++)?+)?+[A-Za-z_]\w*+(?:(?:::|\.|[\x20\t]*+\|[\x20\t]*+)\w++|[?!*]|[\[<(][^:=\n]*[\]>)])*+""")
+#: A name in any of the usual spellings (NAME, "name", obj.name, map["name"]), its type if declared, then = or :, then a value.
 _PAIR = re.compile(
-    r"""(?<![A-Za-z0-9_])([A-Za-z_][A-Za-z0-9_.-]{0,80})["']?\]?[\x20\t]*(?::=|=>|=(?!=)|:(?!:))[\x20\t]*"""
+    r"""(?<![A-Za-z0-9_])([A-Za-z_][A-Za-z0-9_.-]{0,80})["']?\]?[\x20\t]*"""
+    rf"""(?:[?!]?:[\x20\t]*+{_TYPE}(?:[\x20\t]++=(?![=>])|=(?=[\x20\t]*+["']))|:=|=>|=(?!=)|:(?!:))[\x20\t]*"""
     r"""(?:"((?:[^"\\\n]|\\.){1,4096})"|'((?:[^'\\\n]|\\.){1,4096})'|([A-Za-z_][A-Za-z0-9_.]{0,80})(?![A-Za-z0-9_+/=-])|([A-Za-z0-9+/_.=-]{8,4096}))""", re.A)
 
 
@@ -52,17 +55,16 @@ def assigned_secrets(text: str, least: float = 0.5) -> list[tuple[int, int]]:
     """Where literals stand that sensitive names are given, directly or through other names."""
     if not _NAMED.search(text):
         return []
-    literals, given = {}, []
+    literals, by_last_part, weights = {}, {}, {}
     for m in _PAIR.finditer(text):
         kind = next(k for k in (2, 3, 4, 5) if m[k] is not None)
         name = m[1].rpartition(".")[2] or m[1]
-        if kind == 4 and m[4] in literals:
-            literals[name] = literals[m[4]]
-        else:
-            literals[name] = m.span(kind)
-        given.append((name, literals[name]))
-    return sorted({span for name, span in given
-                   if (weight := _sensitivity(name)) and weight * _randomness(text[slice(*span)]) >= least})
+        span = m.span(kind)
+        if kind == 4:
+            span = literals.get(m[4]) or by_last_part.get(m[4].rpartition(".")[2]) or span
+        literals[m[1]] = by_last_part[name] = span
+        weights[span] = max(weights.get(span, 0.0), _sensitivity(name))
+    return sorted(span for span, weight in weights.items() if weight and weight * _randomness(text[slice(*span)]) >= least)
 
 
 def find_spans(text: str) -> list[tuple[str, int, int]]:

@@ -201,6 +201,16 @@ def test_secrets():
     assert secret_scan.find_spans("") == []
 
 
+@pytest.mark.parametrize("text", [
+    'apiToken: string = "{}"', 'API_KEY: str = "{}"', "token?: string | null = '{}'", 'secret: Optional[Dict[str, str]] = "{}"',
+    "self.key = '{}'\npassword = self.key", "key = '{}'\npassword = config.key", "a.key = '{}'\nb.key = 'none'\npassword = a.key"])
+def test_secrets_by_type_and_dotted_name(text):
+    # the credential is made up for the test
+    key = "q7Zx91LmP0sT4vBn"
+    text = text.format(key)
+    assert [text[a:b] for a, b in secret_scan.assigned_secrets(text)] == [key]
+
+
 def test_quality(made):
     docs = corpus(8)
     got = by_id(quality.ledger(made(docs)))
