@@ -31,11 +31,13 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.8, "sec
 _NAMED = re.compile("passw|passphrase|pwd|secret|token|api[_-]?key|private[_-]?key|access[_-]?key|credential|auth", re.I | re.A)
 #: A type between a name's colon and its =, such as str, Optional[str], string | null or &'static str.
 _TYPE = (r"""(?:&(?:'\w++\x20++)?+)?+[A-Za-z_]\w*+(?:(?:::|\.|[\x20\t]*+\|[\x20\t]*+)\w++|[?!*]|[\[<(][^:=\n]*[\]>)])*+""")
-#: A name in any of the usual spellings (NAME, "name", obj.name, map["name"]), its type if declared, then = or :, then a value.
+#: A name in any of the usual spellings (NAME, "name", obj.name, map["name"]), its type if declared, then = or :, then
+#: a value. Nothing that was read is given back, so the time taken grows with the text however long names and values are.
 _PAIR = re.compile(
-    r"""(?<![A-Za-z0-9_])([A-Za-z_][A-Za-z0-9_.-]{0,80})["']?\]?[\x20\t]*"""
-    rf"""(?:[?!]?:[\x20\t]*+{_TYPE}(?:[\x20\t]++=(?![=>])|=(?=[\x20\t]*+["']))|:=|=>|=(?!=)|:(?!:))[\x20\t]*"""
-    r"""(?:"((?:[^"\\\n]|\\.){1,4096})"|'((?:[^'\\\n]|\\.){1,4096})'|([A-Za-z_][A-Za-z0-9_.]{0,80})(?![A-Za-z0-9_+/=-])|([A-Za-z0-9+/_.=-]{8,4096}))""", re.A)
+    r"""(?<![A-Za-z0-9_.-])[0-9.-]*+([A-Za-z_][A-Za-z0-9_.-]*+)["']?\]?[\x20\t]*+"""
+    rf"""(?:[?!]?:[\x20\t]*+{_TYPE}(?:[\x20\t]++=(?![=>])|=(?=[\x20\t]*+["']))|:=|=>|=(?!=)|:(?!:))[\x20\t]*+"""
+    r"""(?:"((?!")[^"\\\n]*+(?:\\.[^"\\\n]*+)*+)"|'((?!')[^'\\\n]*+(?:\\.[^'\\\n]*+)*+)'"""
+    r"""|([A-Za-z_][A-Za-z0-9_.]*+)(?![A-Za-z0-9_+/=-])|([A-Za-z0-9+/_.=-]{8,}+))""", re.A)
 
 
 def _sensitivity(name: str) -> float:

@@ -211,6 +211,14 @@ def test_secrets_by_type_and_dotted_name(text):
     assert [text[a:b] for a, b in secret_scan.assigned_secrets(text)] == [key]
 
 
+@pytest.mark.parametrize("text", ['credential = "{}"', "auth: '{}'", "private_key={}", "x" * 200 + '_token = "{}"'])
+def test_long_secrets(text):
+    # the credential is made up for the test
+    key = "q7Zx91LmP0sT4vBn+/" * 20_000
+    text = text.format(key)
+    assert [text[a:b] for a, b in secret_scan.assigned_secrets(text)] == [key]
+
+
 def test_quality(made):
     docs = corpus(8)
     got = by_id(quality.ledger(made(docs)))
