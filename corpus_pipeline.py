@@ -31,8 +31,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out passages of three or more lines that occurred before, and the documents of
-    which no word is left. ``n_chars``, if there, follows the text."""
+    """Take out passages of three or more lines and whole shorter texts that occurred before,
+    and the documents of which no word is left. ``n_chars``, if there, follows the text."""
     others = ["doc_id", *(c for c in docs.columns if c not in ("doc_id", "text"))]
     cut = remove_repeated_lines(docs.select(F.struct(*map(quote, others)).alias("doc_id"), "text"))
     left = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
@@ -49,8 +49,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     row = "row"
     while row in docs.columns:
         row += "_"
-    # rows that share an id are told apart by their place in the table
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    # rows that share an id are told apart by their place in the table; the numbers are
+    # saved, since another read of the table can split it differently and number it anew
+    saved = f"{work_dir(spark, 'numbered_documents')}/rows"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(saved)
+    numbered = spark.read.parquet(saved)
     groups = near_copies(numbered.select(F.struct("doc_id", row).alias("doc_id"), "text"), shingle=4, max_bits=4)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id")[row].alias(row))
     return numbered.join(kept, row, "left_semi").drop(row)
