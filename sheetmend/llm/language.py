@@ -56,13 +56,22 @@ def _suffix_automaton(text: list[int]) -> np.ndarray:
     return table
 
 
+def _equal_shares(texts: list[str], letters: int) -> str:
+    """The beginnings of all texts, as words of letters only. What short texts leave of their share goes to the others."""
+    words = [" ".join("".join(c if c.isalpha() else " " for c in text.lower()).split()) for text in texts]
+    parts = []
+    for n, text in enumerate(sorted(words, key=lambda w: (len(w), w))):
+        parts.append(text[: letters // (len(words) - n)])
+        letters -= len(parts[-1])
+    return " ".join(filter(None, parts))
+
+
 class Languages:
-    """Parsers for each language, made from ``{language: sample text}``."""
+    """Parsers for each language, made from ``{language: sample texts}``."""
 
-    def __init__(self, samples: dict[str, str], letters: int = 30_000) -> None:
+    def __init__(self, samples: dict[str, list[str]], letters: int = 30_000) -> None:
         self.names = sorted(samples)
-        texts = {name: "".join(c if c.isalpha() else " " for c in samples[name].lower()) for name in self.names}
-        texts = {name: " ".join(text.split())[:letters] for name, text in texts.items()}
+        texts = {name: _equal_shares(samples[name], letters) for name in self.names}
         counts = {}
         for text in texts.values():
             for c in text.replace(" ", ""):
@@ -117,28 +126,35 @@ class Languages:
         return letters, counts * self._scale[:, None]
 
 
-def labelled_samples(docs: DataFrame, per_language: int = 40) -> dict[str, str]:
-    """Text of up to ``per_language`` labelled documents of each language.
+def labelled_samples(docs: DataFrame, per_language: int = 40, per_text: int = 4000) -> dict[str, list[str]]:
+    """The first ``per_text`` characters of up to ``per_language`` different labelled texts of
+    each language.
 
     Takes ``doc_id, text`` and ``lang``; rows without text or language are left out. The
     choice follows a hash of the id, so it is the same each time.
     """
-    chosen = (docs.where("lang is not null and text is not null")
-              .select(F.col("lang").cast("string"), F.col("text").cast("string"), F.xxhash64("doc_id").alias("order"))
-              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text")))
-              .where(F.col("rank") <= per_language))
+    texts = (docs.where("lang is not null and text is not null")
+             .select(F.col("lang").cast("string"), F.col("text").cast("string"), F.xxhash64("doc_id").alias("order"))
+             .withColumn("copy", F.xxhash64("text")))
+    chosen = (texts.groupBy("lang", "copy").agg(F.min("order").alias("order"))
+              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "copy")))
+              .where(F.col("rank") <= per_language).select("lang", "copy"))
+    found = (texts.join(F.broadcast(chosen), ["lang", "copy"]).groupBy("lang", "copy")
+             .agg(F.min(F.substring("text", 1, per_text)).alias("text")))
     samples = {}
-    for lang, text in sorted(chosen.select("lang", F.substring("text", 1, 4000)).collect()):
-        samples[lang] = f"{samples.get(lang, '')} {text}"
+    for lang, text in sorted(found.select("lang", "text").collect()):
+        samples.setdefault(lang, []).append(text)
     return samples
 
 
-def identify_language(docs: DataFrame, labelled: DataFrame, per_language: int = 40, letters: int = 30_000) -> DataFrame:
+def identify_language(docs: DataFrame, labelled: DataFrame, per_language: int = 40, letters: int = 30_000,
+                      per_text: int = 4000) -> DataFrame:
     """Name the language of every whole text among those of the labelled documents.
 
     ``docs`` has ``doc_id`` (any type, returned as it is) and ``text``; ``labelled`` has
-    ``doc_id, text, lang``. Learning is bounded: ``letters`` letters from the beginnings
-    of ``per_language`` documents of each language. Returns ``doc_id, lang_pred`` and
+    ``doc_id, text, lang``. Learning is bounded: ``letters`` letters of each
+    language, in equal shares from the first ``per_text`` characters of ``per_language``
+    different texts. Returns ``doc_id, lang_pred`` and
     ``score`` (0 to 1: how many phrases fewer the language needs than the next one; 1 if
     there is no other), one row per input row.
 
@@ -146,7 +162,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame, per_language: int =
     if no labelled one has letters. Ties go to the first name. An empty table gives an
     empty result.
     """
-    samples = {k: v for k, v in labelled_samples(labelled, per_language).items() if any(map(str.isalpha, v))}
+    samples = {k: v for k, v in labelled_samples(labelled, per_language, per_text).items() if any(map(str.isalpha, "".join(v)))}
     model = docs.sparkSession.sparkContext.broadcast(Languages(samples, letters))
 
     def identified(batches):

@@ -190,6 +190,14 @@ def test_language(made):
     assert [tuple(got[i])[1:] for i in (100, 101)] == [("und", 0.0)] * 2 and got[102].lang_pred in parts
 
 
+def test_language_samples_hold_many_texts(made):
+    rows = [(i, "copied " * 900) for i in range(200)] + [(200 + i, f"{chr(97 + i) * 5} " * 900) for i in range(20)]
+    samples = language.labelled_samples(made(rows))
+    assert len(samples["en"]) == 21
+    shared = language._equal_shares(samples["en"], 30_000)
+    assert all(chr(97 + i) * 5 in shared for i in range(20)) and "copied" in shared and len(shared) < 30_100
+
+
 def test_secrets():
     # every credential here is made up for the test
     key = "q7Zx91LmP0sT4vBn"
