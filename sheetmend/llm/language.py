@@ -17,14 +17,39 @@ from pyspark.sql import types as T
 
 from sheetmend.llm.hashing import row_ranges
 
-#: Letters told apart; others share one symbol. Symbol 0 is all that is no letter.
+#: Symbols with a column of their own in a parser's table: 0 for all that is no letter, the most frequent
+#: letters, and last the one for letters that no sample has. Rarer letters have higher symbols.
 _SYMBOLS = 64
 #: Symbols read in one go. Phrases end there, for every language alike.
 _STRETCH = 512
 
 
-def _suffix_automaton(text: list[int]) -> np.ndarray:
+class _Parser:
     """The state reached from each state by each symbol, or -1; state 0 is the start."""
+
+    def __init__(self, after: list[dict[int, int]]) -> None:
+        self.states = len(after)
+        table, rare = np.full((len(after), _SYMBOLS), -1, np.int32), [(-1, -1)]
+        for state, found in enumerate(after):
+            for symbol, to in found.items():
+                if symbol < _SYMBOLS:
+                    table[state, symbol] = to
+                else:
+                    rare.append((symbol * len(after) + state, to))
+        self._table = table.ravel()
+        self._keys, self._to = np.array(sorted(rare), np.int64).T.copy()
+
+    def step(self, state: np.ndarray | int, symbol: np.ndarray) -> np.ndarray:
+        to = self._table[state * _SYMBOLS + np.minimum(symbol, _SYMBOLS - 1)]
+        if len(self._keys) > 1 and len(high := np.flatnonzero(symbol >= _SYMBOLS)):
+            keys = symbol[high].astype(np.int64) * self.states + (state if np.isscalar(state) else state[high])
+            at = np.searchsorted(self._keys, keys, "right") - 1
+            to[high] = np.where(self._keys[at] == keys, self._to[at], -1)
+        return to
+
+
+def _suffix_automaton(text: list[int]) -> _Parser:
+    """A parser that knows every string of the text."""
     after, link, length, last = [{}], [-1], [0], 0
     for symbol in text:
         state, length_now = len(after), length[last] + 1
@@ -49,11 +74,7 @@ def _suffix_automaton(text: list[int]) -> np.ndarray:
                 q = copy
             link[state] = q
         last = state
-    table = np.full((len(after), _SYMBOLS), -1, np.int32)
-    for state, found in enumerate(after):
-        for symbol, to in found.items():
-            table[state, symbol] = to
-    return table
+    return _Parser(after)
 
 
 def _equal_shares(texts: list[str], letters: int) -> str:
@@ -76,19 +97,19 @@ class Languages:
         for text in texts.values():
             for c in text.replace(" ", ""):
                 counts[c] = counts.get(c, 0) + 1
-        self._symbol = np.zeros(0x110000, np.uint8)
+        self._symbol = np.zeros(0x110000, np.int32)
         for code in range(0x110000):
             if chr(code).isalpha():
                 self._symbol[code] = _SYMBOLS - 1
-        for rank, c in enumerate(sorted(counts, key=lambda c: (-counts[c], c))[: _SYMBOLS - 2]):
-            self._symbol[ord(c)] = rank + 1
+        for rank, c in enumerate(sorted(counts, key=lambda c: (-counts[c], c))):
+            self._symbol[ord(c)] = rank + 1 if rank < _SYMBOLS - 2 else rank + 2
         for code in np.flatnonzero(self._symbol).tolist():
             low = chr(code).lower()
             if len(low) == 1 and low != chr(code):
                 self._symbol[code] = self._symbol[ord(low)]
         self._parsers = [_suffix_automaton(self._symbols(texts[name]).tolist()) for name in self.names]
         # a larger sample holds longer phrases by chance alone
-        self._scale = np.array([np.log2(len(x) + 2) for x in self._parsers])
+        self._scale = np.array([np.log2(x.states + 2) for x in self._parsers])
 
     def _symbols(self, text: str) -> np.ndarray:
         """Letters as symbols, with one 0 for whatever stands between two."""
@@ -110,17 +131,17 @@ class Languages:
         active = np.searchsorted(-lengths, -np.arange(_STRETCH), "left")
         counts = np.zeros((len(self.names), len(texts)))
         for parser, row in zip(self._parsers, counts):
-            flat, state = parser.ravel(), np.zeros(len(text), np.int32)
+            state = np.zeros(len(text), np.int32)
             cuts = np.ones(len(text), np.int64)
             for i, n in enumerate(active.tolist()):
                 if not n:
                     break
                 symbol = joined[starts[:n] + i]
-                to = flat[state[:n] * _SYMBOLS + symbol]
+                to = parser.step(state[:n], symbol)
                 ended = np.flatnonzero(to < 0)
                 cuts[ended] += 1
                 # the next phrase begins with this symbol; one that no sample has is a phrase
-                to[ended] = np.maximum(parser[0][symbol[ended]], 0)
+                to[ended] = np.maximum(parser.step(0, symbol[ended]), 0)
                 state[:n] = to
             np.add.at(row, text, cuts)
         return letters, counts * self._scale[:, None]

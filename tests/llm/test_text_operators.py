@@ -190,6 +190,13 @@ def test_language(made):
     assert [tuple(got[i])[1:] for i in (100, 101)] == [("und", 0.0)] * 2 and got[102].lang_pred in parts
 
 
+def test_languages_that_differ_in_rare_letters():
+    common = "".join(map(chr, range(0x4E00, 0x4E00 + 70))) * 20
+    languages = language.Languages({"a": [common + "ыэъ" * 3], "b": [common + "їєґ" * 3]})
+    _, phrases = languages.phrases(["ыэъыэъ", "їєґїєґ"])
+    assert phrases.argmin(axis=0).tolist() == [0, 1] and (phrases[0] != phrases[1]).all()
+
+
 def test_language_samples_hold_many_texts(made):
     rows = [(i, "copied " * 900) for i in range(200)] + [(200 + i, f"{chr(97 + i) * 5} " * 900) for i in range(20)]
     samples = language.labelled_samples(made(rows))
