@@ -48,8 +48,13 @@ def duplicated_rows(df: DataFrame, key: str) -> DataFrame:
 
 
 def first_occurrences(df: DataFrame, key: str, order: Column) -> DataFrame:
-    """Per key value, the smallest ``order`` value: ``(__first_key, __first_order)``."""
-    return df.groupBy(col(key).alias("__first_key")).agg(F.min(order).alias("__first_order"))
+    """The smallest ``order`` value of each key on several rows: ``(__first_key,
+    __first_order)``. A key on one row has no later one, so it stays out of the lookup."""
+    return materialized(
+        df.groupBy(col(key).alias("__first_key"))
+        .agg(F.min(order).alias("__first_order"), F.count(F.lit(1)).alias("__rows"))
+        .where("__rows > 1").drop("__rows")
+    )
 
 
 def repeated_rows(df: DataFrame, key: str, order_by: str | Sequence[str]) -> DataFrame:
@@ -58,12 +63,7 @@ def repeated_rows(df: DataFrame, key: str, order_by: str | Sequence[str]) -> Dat
     order_cols = [order_by] if isinstance(order_by, str) else list(order_by)
     order = F.struct(*[col(c) for c in order_cols]) if len(order_cols) > 1 else col(order_cols[0])
     tagged = df.withColumn("__order", order)
-    # a key on one row has no later one, so it stays out of the lookup
-    firsts = materialized(
-        tagged.groupBy(col(key).alias("__first_key"))
-        .agg(F.min("__order").alias("__first_order"), F.count(F.lit(1)).alias("__rows"))
-        .where("__rows > 1").drop("__rows")
-    )
+    firsts = first_occurrences(tagged, key, F.col("__order"))
     cond = null_safe_on(tagged, firsts, [(key, "__first_key")]) & (
         tagged["__order"] > firsts["__first_order"]
     )

@@ -2,23 +2,22 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task. Here
 the rows are range-partitioned and sorted by the order columns, each row is
-tagged with ``monotonically_increasing_id`` (partition id in the high bits, the
-row's place within its partition in the low bits), and the result is
-checkpointed so the partition boundaries hold. One small job then counts the
-rows per partition; the running totals of those counts are the partition
-offsets, added to each row's place in its partition.
+tagged with its partition and its place there, and the result is written, so the
+tags hold. The rows per partition are then added up to where each partition begins,
+a table of one row per partition that is joined to the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmend.runtime import checkpointed
+from sheetmend.runtime import lookup_join, materialized
 
-_LOW_BITS = (1 << 33) - 1
+# monotonically_increasing_id holds the partition above these bits and the place below.
+_PLACE_BITS = 33
 
 
 def with_global_index(
@@ -30,22 +29,17 @@ def with_global_index(
     consistent order). Ascending string columns sort by Unicode code point and
     put nulls first.
     """
-    tagged = checkpointed(df.orderBy(*order).withColumn("__row_tag", F.monotonically_increasing_id()))
-    counts = (
-        tagged.groupBy(F.shiftright("__row_tag", 33).alias("part"))
-        .count()
-        .orderBy("part")
-        .collect()
+    tagged = materialized(
+        df.orderBy(*order)
+        .withColumn("__place", F.monotonically_increasing_id())
+        .withColumn("__part", F.shiftright("__place", _PLACE_BITS))
+        .withColumn("__place", F.col("__place").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)))
     )
-    offsets: list = []
-    running = start
-    for row in counts:
-        offsets.extend([F.lit(row["part"]), F.lit(running)])
-        running += row["count"]
-    if not offsets:
-        return tagged.drop("__row_tag").withColumn(index_col, F.lit(None).cast("bigint"))
-    offset_of = F.create_map(*offsets)
-    index = offset_of[F.shiftright("__row_tag", 33)] + F.col("__row_tag").bitwiseAND(
-        F.lit(_LOW_BITS)
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    begins = tagged.groupBy("__part").count().select(
+        "__part", (F.coalesce(F.sum("count").over(before), F.lit(0)) + start).alias("__begin"))
+    return (
+        lookup_join(tagged, begins, "__part")
+        .withColumn(index_col, (F.col("__begin") + F.col("__place")).cast("bigint"))
+        .drop("__part", "__place", "__begin")
     )
-    return tagged.withColumn(index_col, index.cast("bigint")).drop("__row_tag")

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from sheetmend.functions.text import as_text, underscore_all_blanks, underscore_first_blank
 from sheetmend.operators.indexing import with_global_index
-from sheetmend.runtime import checkpointed, col, lookup_join, materialized, null_safe_on
+from sheetmend.runtime import col, lookup_join, materialized, null_safe_on
 
 # Rules that one plan holds; more are applied in turn, so many at a time.
 RULES_AT_ONCE = 1_000
@@ -178,7 +178,7 @@ def _recoded_combinations(
     left = in_order()
     folded = combos.withColumn("__state", _fold(state, list(islice(left, at_once)), match))
     while block := list(islice(left, at_once)):
-        folded = checkpointed(folded).withColumn("__state", _fold(F.col("__state"), block, match))
+        folded = materialized(folded).withColumn("__state", _fold(F.col("__state"), block, match))
     return touched, materialized(folded).withColumns(
         {f"__new{i}": F.col("__state.cells")[F.lit(c)] for i, c in enumerate(touched)}
         | {"__changes": F.col("__state.changes")}

@@ -373,7 +373,7 @@ def landing_repeated_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
         "line_no",
         F.element_at("cells", F.col("sample_pos").cast("int")).alias("sample_id"),
     ).withColumn("__order", F.struct("file_name", "line_no"))
-    firsts = materialized(first_occurrences(samples, "sample_id", F.col("__order")))
+    firsts = first_occurrences(samples, "sample_id", F.col("__order"))
     joined = lookup_join(samples, firsts, samples["sample_id"] == firsts["__first_key"], "inner")
     return joined.where(F.col("__order") > F.col("__first_order")).select(
         "file_name",

@@ -14,7 +14,6 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -92,26 +91,17 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Column | str | Sequence[st
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """Keep a derived lookup (typically an aggregate of a large table) once it is
-    computed, so a size check and the join that follows do not compute it twice.
+    """Compute a derived lookup (typically an aggregate of a large table) once, write it to a
+    fresh folder of the shared area and read it from there, so a size check and the join
+    that follows do not compute it twice.
 
-    The rows are persisted (memory, then local disk); blocks lost with an
-    executor are recomputed from the lookup's short lineage.
+    The result belongs to this one call. Nothing is cached in the session, so a later job
+    over the same folder, to which files may have been added, never gets these rows.
+    Values that depend on how rows are dealt to tasks are settled once they are written.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back from there,
-    cutting its lineage so that partition contents can never change afterwards.
-    The rows are persisted while the checkpoint is written; otherwise writing it
-    would compute them a second time."""
-    checkpoint_root(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    path = work_dir(df.sparkSession, "lookups")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -19,16 +19,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
-    """The folder to stream a table from, and the file name to pick there. A table written by
-    Spark is a folder of part files; a single file is picked from the folder around it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.getFileStatus(path).isDirectory():
-        return table_path(tables_dir, name), None
-    return tables_dir, f"{name}.parquet"
-
-
 def read_data_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a data table (not a small rule table), spread over all task slots."""
     return spread(read_table(spark, tables_dir, name))

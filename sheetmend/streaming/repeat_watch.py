@@ -1,11 +1,10 @@
 """Watch a text sheet as a stream and flag lines whose sample ID appeared on an
 earlier line (a smaller line number, whatever the arrival order).
 
-Each micro-batch stores its ``(line_no, sample)`` pairs and, as a partial
-aggregate, the smallest line number per sample within the batch. The first line
-of a sample is the minimum of those partials over all committed batches; the
-flagged lines are all other lines of the sample. Because the partials only
-shrink the minimum, a line flagged once stays flagged.
+Each micro-batch stores its ``(line_no, sample)`` pairs. The first line of a sample is
+the smallest line number over all committed batches; the flagged lines are all other
+lines of the sample. More lines only make the smallest number smaller, so a line flagged
+once stays flagged.
 """
 
 from __future__ import annotations
@@ -15,20 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetmend import __version__
-from sheetmend.runtime import lookup_join, materialized, null_safe_on, stable_key, work_dir
-from sheetmend.sources.tables import read_table, stream_source
+from sheetmend.operators.duplicates import first_occurrences
+from sheetmend.runtime import lookup_join, null_safe_on, stable_key, work_dir
+from sheetmend.sources.arrivals import arriving, current_run
+from sheetmend.sources.tables import read_table
 from sheetmend.streaming.batches import BatchTables
 
 ROW_SCHEMA = "line_no bigint, sample string"
-FIRST_SCHEMA = "sample string, first_line_no bigint"
 
 
 def _process(store: BatchTables, batch: DataFrame, batch_id: int, id_col: str) -> None:
     if store.is_committed(batch_id):
         return
     rows = batch.select("line_no", F.col(id_col).alias("sample"))
-    firsts = rows.groupBy("sample").agg(F.min("line_no").alias("first_line_no"))
-    store.write(batch_id, {"rows": rows, "firsts": firsts})
+    store.write(batch_id, {"rows": rows})
 
 
 def run_repeat_watch(
@@ -38,19 +37,12 @@ def run_repeat_watch(
     out_dir: str,
     id_col: str = "Sample_ID",
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
 ) -> BatchTables:
-    """Process all Parquet rows available in the folder ``source_dir`` (only files
-    matching ``file_pattern``, if given) and stop; calling again
-    with the same ``out_dir`` resumes from the recorded progress."""
+    """Process all Parquet rows available in the folder ``source_dir`` and stop; calling
+    again with the same ``out_dir`` resumes from the recorded progress."""
     store = BatchTables(spark, f"{out_dir}/tables")
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     query = (
-        reader.parquet(source_dir)
+        arriving(spark, schema, source_dir, max_files_per_trigger)
         .writeStream.foreachBatch(lambda df, bid: _process(store, df, bid, id_col))
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -63,23 +55,18 @@ def run_repeat_watch(
 def repeats(store: BatchTables, id_col: str = "Sample_ID") -> DataFrame:
     """Lines whose sample appeared on a smaller line number:
     ``(line_no, <id_col>, first_line_no)``."""
-    firsts = materialized(
-        store.read("firsts", FIRST_SCHEMA)
-        .groupBy(F.col("sample").alias("__sample"))
-        .agg(F.min("first_line_no").alias("first_line_no"))
-    )
     rows = store.read("rows", ROW_SCHEMA)
-    joined = lookup_join(rows, firsts, null_safe_on(rows, firsts, [("sample", "__sample")]), "inner")
-    return joined.where(F.col("line_no") > F.col("first_line_no")).select(
-        "line_no", F.col("sample").alias(id_col), "first_line_no"
+    firsts = first_occurrences(rows, "sample", F.col("line_no"))
+    joined = lookup_join(rows, firsts, null_safe_on(rows, firsts, [("sample", "__first_key")]), "inner")
+    return joined.where(F.col("line_no") > F.col("__first_order")).select(
+        "line_no", F.col("sample").alias(id_col), F.col("__first_order").alias("first_line_no")
     )
 
 
 def streaming_repeat_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the audit sheet and return the repeated-sample lines found so far. A later
-    call takes up only rows that are new."""
-    schema = read_table(spark, tables_dir, "audit_sheet").schema
-    folder, pattern = stream_source(spark, tables_dir, "audit_sheet")
+    call takes up only rows that are new, also of a table whose file was rewritten."""
+    sheet = read_table(spark, tables_dir, "audit_sheet").select("line_no", "Sample_ID")
     progress = work_dir(spark, "repeat_watch", stable_key(tables_dir, __version__))
-    store = run_repeat_watch(spark, folder, schema, progress, file_pattern=pattern)
-    return repeats(store)
+    run = current_run({"audit_sheet": sheet}, progress)
+    return repeats(run_repeat_watch(spark, f"{run}/inbox/audit_sheet", sheet.schema, run))
