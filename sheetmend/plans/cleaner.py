@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -44,21 +43,46 @@ STAGE_TABLES = {
 }
 
 
-def _steps(df: DataFrame) -> str:
-    """The steps of a query as text that is the same in every session: without the numbers
-    that Spark gives to columns, and without how rows are dealt to tasks."""
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    steps = [re.sub(r"#\d+L?", "", line).strip("+-: ") for line in plan.splitlines()]
-    return "\n".join(s for s in steps if not s.startswith("Repartition "))
+#: Steps that Spark's plan names without saying what they do.
+_OPAQUE = ("UDF", "InPandas", "InArrow", "MapPartitions", "MapElements", "TypedFilter")
+
+
+def _steps(df: DataFrame) -> str | None:
+    """Every step of a query over files and every expression in it, as text that is the same in
+    every session: columns are numbered as they first appear, and how rows are dealt to tasks is
+    left out. None if that would not tell the data apart (rows held in memory, Python code)."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    sources = []
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            return None
+        sources.append(f"{leaf.relation().toString()} {leaf.relation().options().toString()}")
+    ids: dict[int, int] = {}
+
+    def plain(node):
+        if isinstance(node, list):
+            return [plain(x) for x in node if not (isinstance(x, dict) and str(x.get("class", "")).endswith(".Repartition"))]
+        if not isinstance(node, dict):
+            return node
+        if "jvmId" in node:
+            return ids.setdefault(node["id"], len(ids))
+        named = str(node.get("class", "")).endswith("LambdaVariable")  # numbered anew in every query
+        return {k: plain(v) for k, v in node.items() if not (named and k == "name")}
+
+    steps = plain(json.loads(plan.toJSON()))
+    text = json.dumps([sources, steps])
+    return None if any(word in text for word in _OPAQUE) else text
 
 
 def fingerprint(df: DataFrame) -> str:
-    """Identify the data behind a DataFrame without reading it when possible:
-    the names, sizes and modification times of its files together with its schema
-    and the steps of its query, else a checksum of its rows."""
+    """Identify the data behind a DataFrame without reading it when possible: the names,
+    sizes and modification times of its files together with its schema and the steps of its
+    query, else a checksum of its rows."""
     files = df.inputFiles()
+    steps = _steps(df) if files else None
     spark = df.sparkSession
-    if files:
+    if steps is not None:
         # One row back to the driver however many files there are.
         meta = (
             spark.read.format("binaryFile")
@@ -71,7 +95,7 @@ def fingerprint(df: DataFrame) -> str:
             )
             .first()
         )
-        text = f"{meta['n']}:{meta['h']}:{df.schema.json()}:{_steps(df)}"
+        text = f"{meta['n']}:{meta['h']}:{df.schema.json()}:{steps}"
     else:
         row = df.select(
             F.count(F.lit(1)).alias("n"),

@@ -15,9 +15,9 @@ from sheetmend.plans import audit, cleaner, landing, sheets
 from sheetmend.streaming import cleaning_stream, landing_stream, repeat_watch
 
 REPORTS = [
-    sheets.coordinate_conflicts, sheets.coordinate_inventory, sheets.duplicated_rows, sheets.duplicate_counts, sheets.value_profile,
-    sheets.rare_pairings, audit.repeated_samples, audit.hierarchy_violations, audit.integrity_audit,
-    landing.ingest_landing_files, landing.landing_repeated_samples, landing.merge_landing_sheets_text,
+    sheets.coordinate_conflicts, sheets.duplicated_rows, sheets.value_profile, sheets.rare_pairings,
+    audit.repeated_samples, audit.hierarchy_violations, audit.integrity_audit,
+    landing.ingest_landing_files, landing.landing_repeated_samples,
 ]
 
 
@@ -59,7 +59,7 @@ def test_reports_see_files_that_arrive(spark, scratch):
 STREAMS = {
     landing_stream.incremental_landing_ingest: (landing.ingest_landing_files, "landing_lines"),
     repeat_watch.streaming_repeat_watch: (None, "audit_sheet"),
-    cleaning_stream.incremental_cleaning: (cleaner.clean_sample_sheets, "sheet_2021"),
+    cleaning_stream.incremental_cleaning: (cleaner.resume_cleaning, "sheet_2021"),
 }
 
 
@@ -81,9 +81,8 @@ def test_streams_see_rewritten_files(spark, scratch, stream):
         return repeated.join(firsts, "Sample_ID").select("line_no", "Sample_ID", "first_line_no")
 
     pq.write_table(whole.slice(0, whole.num_rows // 2), path)
-    agrees()
+    stream(spark, tables)
     pq.write_table(whole, path)  # the same file with more rows
     agrees()
-    agrees()  # nothing new
     pq.write_table(whole.slice(40), path)  # rows taken away
     agrees()

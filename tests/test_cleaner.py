@@ -155,3 +155,21 @@ def test_resume_after_stop_in_stage_two(spark, scratch):
     fresh = cleaner.clean(srcs, renames, fixes, recodes, os.path.join(scratch, "fresh"))
     for name in ("unique", "duplicated", "duplicate_counts", "fixed", "inspected"):
         assert rows(resumed.tables[name]) == rows(fresh.tables[name])
+
+
+def test_fingerprint_covers_every_expression(spark, scratch):
+    spark.range(20).write.parquet(f"{scratch}/t")
+    table = lambda: spark.read.parquet(f"{scratch}/t")
+
+    def wide(late):
+        """Forty columns, of which only column 36 is computed in another way."""
+        return cleaner.fingerprint(table().select("id", *[(F.col("id") + (late if i == 36 else i)).alias(f"c{i}") for i in range(40)]))
+
+    assert wide(1) == wide(1) != wide(2)
+    raised = lambda by: cleaner.fingerprint(table().select(F.transform(F.array("id"), lambda x: x + by)))
+    assert raised(1) == raised(1) != raised(2)
+    # code that a plan only names, and rows in memory, are told apart by their rows
+    coded = lambda by: cleaner.fingerprint(table().select(F.udf(lambda x: x + by, "long")("id").alias("x")))
+    assert coded(1) == coded(1) != coded(2)
+    held = lambda x: cleaner.fingerprint(table().join(spark.createDataFrame([(1, x)], "id long, x long"), "id"))
+    assert held(1) == held(1) != held(2)
