@@ -19,6 +19,8 @@ from sheetmend.llm.quality import BASE, STANDARD, ledger, passes
 from sheetmend.llm.repeated_bytes import remove_repeated_bytes
 from sheetmend.llm.secret_scan import find_secrets
 from sheetmend.llm.simhash import near_copies
+from sheetmend.llm.site_trees import extract_main_text
+from sheetmend.llm.token_alignment import alignment_measures
 from sheetmend.llm.token_counts import count_tokens
 from sheetmend.llm.url_rules import judge_urls
 
@@ -110,3 +112,14 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes(BASE)).alias("base_failed"), passes(STANDARD).alias("kept"), "failed")
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each crawled page."""
+    found = extract_main_text(_table(spark, tables_dir, "pages")).withColumn("text", F.array_join("blocks", "\n\n"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document."""
+    return alignment_measures(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))

@@ -15,16 +15,9 @@ from tokenizers import Tokenizer
 
 from sheetmend.llm import decontaminate, language, line_windows, packing, quality, repeated_bytes, secret_scan, simhash, token_counts, url_rules
 
-ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-@pytest.fixture(autouse=True)
-def importable(spark):
-    """Python workers find the library whatever folder the tests are started from."""
-    spark.sparkContext.environment["PYTHONPATH"] = ROOT
-
-
 @pytest.fixture(scope="session")
 def made(spark):
     """A table of documents built from rows, with columns whose names could clash."""
