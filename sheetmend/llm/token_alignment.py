@@ -98,7 +98,7 @@ def align_texts(texts: DataFrame, byte_level_file: str, piece_file: str) -> Data
             _aligners[key] = _Aligner(*files.value)
         for batch in batches:
             _, bounds = text_buffer(batch.column("text"))
-            for i, j in row_ranges(bounds):
+            for i, j in row_ranges(bounds, 1 << 17):  # tokens take far more memory than their text
                 part = batch.slice(i, j - i)
                 n_a, n_b, groups, written, a, b, times = zip(*_aligners[key].align(part.column("text").to_pylist()))
                 yield pa.RecordBatch.from_arrays(
