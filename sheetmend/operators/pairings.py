@@ -66,6 +66,22 @@ def cooccurrence(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return _named(_both_ways(_pair_counts(df, cols), len(cols)), cols)
 
 
+def _open_groups(values: DataFrame, c: int, max_partners: int, max_frac: float) -> DataFrame:
+    """Values that can have a rare partner, and the columns where: ``(a, x, others)``.
+
+    The partners of a value are gathered as a set of 64 bits for each other column, one bit
+    for each hash, so the sets of near-unique columns stay as small as all others. At least as
+    many partners as bits are there for sure, which rules a group out once
+    ``max_partners`` bits are set; the groups left are counted exactly."""
+    bits = {f"__b{j}": F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(f"__v{j}"), F.lit(64))) for j in range(c)}
+    own = F.inline(F.array(*[F.struct(F.lit(i).alias("a"), F.col(f"__v{i}").alias("x")) for i in range(c)]))
+    groups = values.withColumns(bits).select(own, *bits).groupBy("a", "x").agg(
+        F.count(F.lit(1)).alias("__total"), *[F.bit_or(b).alias(b) for b in bits])
+    few = [F.when((F.col("a") != j) & (F.bit_count(f"__b{j}") < max_partners), F.lit(j)) for j in range(c)]
+    return (groups.where(F.lit(1) / F.col("__total") < max_frac)
+            .select("a", "x", F.array_compact(F.array(*few)).alias("others")).where(F.size("others") > 0))
+
+
 def rare_pairings(
     df: DataFrame,
     cols: Sequence[str] | None = None,
@@ -78,19 +94,24 @@ def rare_pairings(
     max_frac`` and ``count < max_count`` (all limits strict; the total is over
     all of x's partners). Adds ``frac = count / total``.
 
-    The pair counts are materialized once, in one direction, and read twice: to size
-    each group ``(A, x, B)`` (one column-pair key and x) with a partial aggregation,
-    and to keep the rare pairs of the groups in range. Groups too small to hold a rare
-    pair stay out of that lookup, so it is far smaller than the counts.
+    A first pass finds the groups ``(A, x, B)`` that can hold a rare pair; only their pairs
+    are counted, so values on few rows and columns with many partners cost nothing more. The
+    counts are written once and read twice: to size each group, and to keep its rare pairs.
     """
     cols = list(cols) if cols is not None else list(df.columns)
-    counts = _both_ways(materialized(_pair_counts(df, cols)), len(cols))
+    c = len(cols)
+    values = df.select(*[text(name).alias(f"__v{i}") for i, name in enumerate(cols)])
+    wanted = materialized(_open_groups(values, c, max_partners, max_frac))
+    row = F.array(*[f"__v{i}" for i in range(c)])
+    cells = values.select(row.alias("__row"), F.posexplode(row).alias("a", "x"))
+    pairs = lookup_join(cells, wanted, ["a", "x"]).select("a", "x", "__row", F.explode("others").alias("b")).select(
+        (F.col("a") * c + F.col("b")).alias("k"), "x", F.col("__row")[F.col("b")].alias("y"))
+    counts = materialized(pairs.groupBy("k", "x", "y").agg(F.count(F.lit(1)).alias("count")))
     group = ["k", "x"]
     groups = (
         counts.groupBy(*group)
         .agg(F.count(F.lit(1)).alias("__partners"), F.sum("count").alias("__total"))
         .where((F.col("__partners") > 1) & (F.col("__partners") < max_partners))
-        .where(F.lit(1) / F.col("__total") < max_frac)
     )
     joined = lookup_join(counts.where(F.col("count") < max_count), groups, group, "inner")
     frac = F.col("count") / F.col("__total")
