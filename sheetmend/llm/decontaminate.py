@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetmend.llm.hashing import BYTE_VALUES, PieceHashes, row_ranges, sliding_min, text_buffer
+from sheetmend.runtime import materialized
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -132,9 +133,9 @@ def _searched(batch: pa.RecordBatch, items: _Items) -> Iterator[pa.RecordBatch]:
             ends.append(edges[1::2])
         names = [sorted({items.names[x] for x in own}) for own in found]
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id").slice(i, j - i), pa.array(np.diff(parsed.bounds), pa.int64()),
+            batch.column("row").slice(i, j - i), batch.column("doc_id").slice(i, j - i), pa.array(np.diff(parsed.bounds), pa.int64()),
             pa.array(starts, pa.list_(pa.int64())), pa.array(ends, pa.list_(pa.int64())),
-            pa.array(names, pa.list_(pa.string()))], names=["doc_id", "n_words", "starts", "ends", "items"])
+            pa.array(names, pa.list_(pa.string()))], names=["row", "doc_id", "n_words", "starts", "ends", "items"])
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, words: int = 10, short: int = 5,
@@ -153,15 +154,18 @@ def find_contamination(docs: DataFrame, items: DataFrame, words: int = 10, short
     documents the result is empty; without items nothing is hit.
 
     ``block_bytes`` bounds the item text that one task holds; beyond it, documents are
-    read once per block.
+    written once with a number for each row and read again for every block.
     """
     spark = docs.sparkSession
     queries = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
                            F.col("text").cast("string")).where("text is not null").distinct()
     total = queries.agg(F.sum(F.octet_length("text") + F.length("item_id") + 16)).first()[0] or 0
     blocks = math.ceil(total / block_bytes) or 1
-    own = docs.select("doc_id", F.col("text").cast("string"))
+    own = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("string"))
+    if blocks > 1:  # another read could number the rows anew
+        own = materialized(own)
     out = T.StructType([
+        T.StructField("row", T.LongType()),
         T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("n_words", T.LongType()),
         T.StructField("starts", T.ArrayType(T.LongType())), T.StructField("ends", T.ArrayType(T.LongType())),
         T.StructField("items", T.ArrayType(T.StringType()))])
@@ -176,20 +180,35 @@ def find_contamination(docs: DataFrame, items: DataFrame, words: int = 10, short
                 yield from _searched(batch, index.value)
 
         results.append(own.mapInArrow(search, out))
-    return results[0] if blocks == 1 else _merged(results)
+    return (results[0] if blocks == 1 else _merged(results, out)).drop("row")
 
 
-def _merged(results: list[DataFrame]) -> DataFrame:
-    """One row per document from the results of several blocks."""
-    tagged = [r.withColumn("_row", F.monotonically_increasing_id()) for r in results]
-    together = tagged[0]
-    for other in tagged[1:]:
+def _merged(results: list[DataFrame], out: T.StructType) -> DataFrame:
+    """One row per document from the results of several blocks, which number rows alike."""
+    together = results[0]
+    for other in results[1:]:
         together = together.unionByName(other)
-    hit = F.array_sort(F.array_distinct(F.flatten(F.flatten(F.collect_list(
-        F.transform(F.arrays_zip("starts", "ends"), lambda r: F.sequence(r["starts"], r["ends"] - 1)))))))
-    edge = lambda step: F.filter("hit", lambda w: ~F.array_contains("hit", w + step))
-    return (together.groupBy("_row").agg(
-                F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), hit.alias("hit"),
-                F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-            .select("doc_id", "n_words", edge(-1).alias("starts"),
-                    F.transform(edge(1), lambda w: w + 1).alias("ends"), "items"))
+    listed = lambda name: F.flatten(F.collect_list(name)).alias(name)
+    by_row = together.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), listed("starts"), listed("ends"),
+        F.array_sort(F.array_distinct(listed("items"))).alias("items"))
+
+    def join_runs(batches):
+        for batch in batches:
+            runs = [_joined(np.array(a, np.int64), np.array(z, np.int64))
+                    for a, z in zip(batch.column("starts").to_pylist(), batch.column("ends").to_pylist())]
+            columns = {name: batch.column(name) for name in batch.schema.names}
+            columns |= {name: pa.array([r[i] for r in runs], pa.list_(pa.int64())) for i, name in enumerate(("starts", "ends"))}
+            yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
+
+    return by_row.mapInArrow(join_runs, out)
+
+
+def _joined(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs that overlap or touch as one."""
+    if not len(starts):
+        return starts, ends
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    first = np.flatnonzero(np.r_[True, starts[1:] > reach[:-1]])
+    return starts[first], reach[np.r_[first[1:] - 1, len(reach) - 1]]

@@ -10,7 +10,7 @@ Documents are cut where a sequence or a queue's turn ends.
 
 from __future__ import annotations
 
-import zlib
+import json
 from hashlib import sha256
 
 import numpy as np
@@ -41,6 +41,7 @@ class _Encoder(dict):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remember = remember
+        self._special = [t["content"].lower() for t in json.loads(definition).get("added_tokens") or []]
         alone = lambda *texts: [i for t in texts for i in self._tokenizer.encode(t, add_special_tokens=False).ids]
         self._bar = alone("|")
         self._by_word = len(self._bar) == 1 and all(alone(text) == alone(*parts) for text, parts in (
@@ -49,13 +50,19 @@ class _Encoder(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self._by_word:
             return self._encoded(texts)
-        split = [None if _RARE.search(t) else (t if _WIDE.search(t) else t.lower()).split() for t in texts]
+        split = [None if self._whole(t) else (t if _WIDE.search(t) else t.lower()).split() for t in texts]
         if len(self) > self._remember:
             self.clear()
         self._learn({w for words in split if words for w in words if w not in self})
         return [self._encoded([t])[0] if words is None else b"".join(map(self.__getitem__, words))
                 for t, words in zip(texts, split)]
 
+    def _whole(self, text: str) -> bool:
+        """Whether a text must reach the tokenizer as it is: it has rare blanks, or a special
+        token's string in any case."""
+        lower = text.lower() if self._special else ""
+        return any(s in lower for s in self._special) or _RARE.search(text) is not None
+
     def _learn(self, new: set[str]) -> None:
         # marks after a letter or digit are tokens of their own
         marked = {w: stem for w in new if (stem := w.rstrip(_MARKS)) != w and stem.lower()[-1:].isalnum()}
