@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -75,6 +76,14 @@ class _Aligner:
 
 _aligners = {}
 
+
+def _aligner(key: tuple[str, str], files: Broadcast) -> _Aligner:
+    """The tokenizers of two files, loaded once in each Python worker."""
+    if key not in _aligners:
+        _aligners[key] = _Aligner(*files.value)
+    return _aligners[key]
+
+
 _ALIGNED = ("text_key string, copies long, n_a long, n_b long, n_groups long, groups string, "
             "a array<int>, b array<int>, times array<int>")
 
@@ -94,13 +103,12 @@ def align_texts(texts: DataFrame, byte_level_file: str, piece_file: str) -> Data
     key = (byte_level_file, piece_file)
 
     def align(batches):
-        if key not in _aligners:
-            _aligners[key] = _Aligner(*files.value)
+        aligner = _aligner(key, files)
         for batch in batches:
             _, bounds = text_buffer(batch.column("text"))
             for i, j in row_ranges(bounds, 1 << 17):  # tokens take far more memory than their text
                 part = batch.slice(i, j - i)
-                n_a, n_b, groups, written, a, b, times = zip(*_aligners[key].align(part.column("text").to_pylist()))
+                n_a, n_b, groups, written, a, b, times = zip(*aligner.align(part.column("text").to_pylist()))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("text_key"), part.column("copies"), *(pa.array(x, pa.int64()) for x in (n_a, n_b, groups)),
                      pa.array(written, pa.string()), *(pa.array(x, pa.list_(pa.int32())) for x in (a, b, times))],
