@@ -61,7 +61,13 @@ def test_other_read_errors_are_not_taken_for_no_data(spark, scratch):
     spark.range(1).write.json(f"{scratch}/_commits/batch_id=1/attempt=a")
     spark.range(1).write.json(f"{scratch}/_commits/attempt=a/batch_id=1")
     with pytest.raises(Exception, match="(?i)partition"):
-        store.is_committed(1)
+        store.read("rows", "id bigint").collect()
+    # a batch only looks at its own markers; those of batch 3 lie at two depths
+    assert store.is_committed(1) and not store.is_committed(2)
+    spark.range(1).write.json(f"{scratch}/_commits/batch_id=3/attempt=a")
+    spark.range(1).write.json(f"{scratch}/_commits/batch_id=3/other=b/attempt=a/attempt=c")
+    with pytest.raises(Exception, match="(?i)partition|ambiguous|conflict"):
+        store.is_committed(3)
 
 
 def test_lines_of_a_file_without_header_are_reported(spark):
