@@ -60,16 +60,39 @@ def round_decimal(c: Column, dtype: T.DataType, scale: int = 4) -> Column:
 
 def as_text(c: Column, dtype: T.DataType) -> Column:
     """A cell as text: decimals keep their scale (-2.5000), doubles their shortest
-    decimal form (0.0005, NaN as NaN; with an exponent only if they have over 20 digits
-    before the point or over 18 after it), integers their digits; null stays null."""
+    decimal form, never with an exponent (0.0005, NaN as NaN), integers their digits;
+    null stays null."""
     if isinstance(dtype, T.StringType):
         return c
     short = c.cast(T.StringType())
     if not isinstance(dtype, T.DoubleType):
         return short
-    plain = c.try_cast(T.DecimalType(38, 18))
-    digits = F.regexp_replace(plain.cast(T.StringType()), r"(\.[0-9]+?)0*$", "$1")
-    return F.when(F.contains(short, F.lit("E")) & (plain.cast(T.DoubleType()) == c), digits).otherwise(short)
+    # 1.25E-5 has the digits 125 and the power -5
+    digits = F.regexp_replace(F.regexp_replace(short, r"(\.0)?E.*$", ""), r"[-.]", "")
+    power = F.regexp_extract(short, r"E(-?[0-9]+)$", 1).try_cast("int")
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    large = F.concat(F.substring(whole, F.lit(1), power + 1), F.lit("."),
+                     F.coalesce(F.nullif(F.substring(whole, power + 2, F.length(whole)), F.lit("")), F.lit("0")))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    plain = F.concat(F.when(F.startswith(short, F.lit("-")), "-").otherwise(""), F.when(power < 0, small).otherwise(large))
+    return F.when(F.contains(short, F.lit("E")), plain).otherwise(short)
+
+
+_LONG_TEXT = r"^-?[0-9]+$"
+DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def type_of_cells(cells: Column) -> Column:
+    """The type that all text cells of a group fit, as an aggregate: bigint when all filled
+    ones are digits with an optional minus sign that fit 64 bits, else double when all are decimal
+    numbers or NaN, else string (so dates stay text, and so does a column without cells)."""
+    filled = cells != ""
+    is_long = cells.rlike(_LONG_TEXT) & cells.try_cast("bigint").isNotNull()
+    is_double = (cells.rlike(DOUBLE_TEXT) | (cells == "NaN")) & cells.try_cast("double").isNotNull()
+    return (F.when(~F.coalesce(F.bool_or(filled), F.lit(False)), "string")
+            .when(F.bool_and(~filled | is_long), "bigint")
+            .when(F.bool_and(~filled | is_double), "double")
+            .otherwise("string"))
 
 
 def strip_bom(c: Column) -> Column:
@@ -96,3 +119,10 @@ def csv_cells(line: Column) -> Column:
         ).otherwise(cell)
 
     return F.transform(raw, unquote)
+
+
+def csv_record(cells: Column) -> Column:
+    """An array of text cells as one CSV record, every cell in quotes, so that any text
+    survives (``csv_cells`` splits it again)."""
+    quoted = F.transform(cells, lambda cell: F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"')))
+    return F.concat_ws(",", quoted)

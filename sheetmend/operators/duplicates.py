@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sheetmend.runtime import col, lookup_join, materialized, null_safe_on
 
@@ -70,6 +71,24 @@ def repeated_rows(df: DataFrame, key: str, order_by: str | Sequence[str]) -> Dat
     return lookup_join(tagged, firsts, cond, "left_semi").drop("__order")
 
 
+def agreed_values(df: DataFrame, key: str, count_col: str = "rows", conflicts_col: str = "conflicts") -> DataFrame:
+    """One row per key with the value on which its rows agree in every other column:
+    ``(key, rows, conflicts, *others)``.
+
+    Null and the empty string agree with anything. A column with several values is null
+    and named in ``conflicts``, an empty list if there is none. Only the smallest and largest
+    value are kept while grouping, so a key on any number of rows stays small.
+    """
+    others = [f for f in df.schema.fields if f.name != key]
+    filled = [F.nullif(col(f.name), F.lit("")) if isinstance(f.dataType, T.StringType) else col(f.name) for f in others]
+    ends = [end(c).alias(f"__{end.__name__}{i}") for i, c in enumerate(filled) for end in (F.min, F.max)]
+    same = [F.col(f"__min{i}") == F.col(f"__max{i}") for i in range(len(others))]
+    return df.groupBy(col(key)).agg(F.count(F.lit(1)).alias(count_col), *ends).select(
+        col(key), count_col,
+        F.array_compact(F.array(*[F.when(~s, F.lit(f.name)) for s, f in zip(same, others)])).alias(conflicts_col),
+        *[F.when(s, F.col(f"__min{i}")).alias(f.name) for i, (s, f) in enumerate(zip(same, others))])
+
+
 def keys_in_several_sources(
     df: DataFrame, key: str, source_col: str, count_col: str = "rows"
 ) -> DataFrame:

@@ -66,6 +66,28 @@ def cooccurrence(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return _named(_both_ways(_pair_counts(df, cols), len(cols)), cols)
 
 
+def dependencies(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """How far each column fixes the value of each other one, a row for every ordered pair:
+    ``(determinant, dependent, values, broken_values, rows, exceptions, agreement)``.
+
+    Only values of the determinant on two or more rows count. ``broken_values`` go with several
+    dependent values; their rows without the most common one are ``exceptions``, and
+    ``agreement`` is the share of the other rows (null without rows).
+    """
+    cols = list(cols) if cols is not None else list(df.columns)
+    c = len(cols)
+    values = _both_ways(_pair_counts(df, cols), c).groupBy("k", "x").agg(
+        F.sum("count").alias("rows"), F.max("count").alias("usual"), F.count(F.lit(1)).alias("partners"))
+    found = values.where("rows > 1").groupBy("k").agg(
+        F.count(F.lit(1)).alias("values"), F.count_if(F.col("partners") > 1).alias("broken_values"),
+        F.sum("rows").alias("rows"), F.sum(F.col("rows") - F.col("usual")).alias("exceptions"))
+    pairs = df.sparkSession.createDataFrame(
+        [(a * c + b, cols[a], cols[b]) for a in range(c) for b in range(c) if a != b], "k int, determinant string, dependent string")
+    return pairs.join(found, "k", "left").fillna(0).select(
+        "determinant", "dependent", "values", "broken_values", "rows", "exceptions",
+        F.try_divide(F.col("rows") - F.col("exceptions"), "rows").alias("agreement"))
+
+
 def _open_groups(values: DataFrame, c: int, max_partners: int, max_frac: float) -> DataFrame:
     """Values that can have a rare partner, and the columns where: ``(a, x, others)``.
 

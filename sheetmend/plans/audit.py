@@ -118,6 +118,13 @@ def rare_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_report(report, work_dir(spark, "rare_events"), sep="\t")
 
 
+def draft_pairing_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which text columns fix the value of another and how many rows break it, to be
+    reviewed before a pair becomes a pairing rule of the audit."""
+    df = audit_sheet(spark, tables_dir)
+    return pairings.dependencies(df, text_columns(df))
+
+
 def hierarchy_conflict_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hierarchy values seen under more than one ancestor path, each path with its
     row count and first line, so reviewers can fix the most common conflicts

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sheetmend.functions.text import loose_name_col, normalize_name, normalize_name_col
+from sheetmend.functions.text import DOUBLE_TEXT, csv_record, loose_name_col, normalize_name, normalize_name_col
 from sheetmend.operators import integrity
 from sheetmend.operators import schema
 from sheetmend.operators import values
@@ -16,7 +16,7 @@ from sheetmend.operators.duplicates import first_occurrences
 from sheetmend.plans import stages
 from sheetmend.runtime import col, lookup_join, materialized, work_dir
 from sheetmend.sources import landing
-from sheetmend.sources.csv import read_csv_text, write_csv
+from sheetmend.sources.csv import read_csv_text, read_records, write_csv
 from sheetmend.sources.tables import header_rename_rules, read_data_table, read_table
 
 LANDING_TABLE = "landing_lines"
@@ -183,6 +183,24 @@ def merge_landing_sheets_text(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(f"{out}/merged")
 
 
+def merge_raw_headers_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All well-formed lines under their raw header names as one CSV text, read back record
+    by record: ``(record_no, cells)``, where record 1 is the header.
+
+    Writes, in a fresh folder: ``repeated_headers`` (names that a file's header repeats) and
+    ``csv``, whose part files in their order are the text: the union of all header
+    names, then the lines by file name and line number.
+    """
+    out = work_dir(spark, "raw_headers_csv")
+    names = union_header(spark, tables_dir)
+    duplicate_headers(spark, tables_dir).write.mode("errorifexists").parquet(f"{out}/repeated_headers")
+    header = spark.createDataFrame([(None, None, names)], "file_name string, line_no bigint, cells array<string>")
+    records = header.union(landing.merged_records(lines(spark, tables_dir), names))
+    ordered = records.orderBy(F.col("file_name").asc_nulls_first(), "line_no").select(csv_record(F.col("cells")).alias("value"))
+    ordered.write.mode("errorifexists").text(f"{out}/csv")
+    return read_records(spark, f"{out}/csv", len(names))
+
+
 # Spellings of uploaded header names, as normalised, and the agreed names.
 AGREED_NAMES = {
     "_SAMPLE_ID_": "SAMPLE_ID", "HFNAME": "HF_NAME", "_HF__NAME": "HF_NAME", "LAT": "LATITUDE", "LON": "LONGITUDE",
@@ -233,7 +251,7 @@ def clean_uploaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = work_dir(spark, "clean_uploads")
     parts = stages.deduplicate(merge_uploads_to_csv(spark, tables_dir))
-    number = lambda c: F.when(F.trim(c).rlike(landing.DOUBLE_TEXT), F.trim(c).try_cast("double"))
+    number = lambda c: F.when(F.trim(c).rlike(DOUBLE_TEXT), F.trim(c).try_cast("double"))
     placed = parts.unique.withColumns({c: number(F.col(c)) for c in (stages.LAT, stages.LON)})
     reconciled = stages.reconcile(placed, read_table(spark, tables_dir, "coordinate_fixes"))
     tables = {"set_aside": parts.duplicated, "repeated_ids": parts.counts,

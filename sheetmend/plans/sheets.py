@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmend.functions.text import normalize_name
+from sheetmend.functions.text import DOUBLE_TEXT, normalize_name
+from sheetmend.operators import codes
 from sheetmend.operators import coordinates as coords
 from sheetmend.operators import duplicates as dups
 from sheetmend.operators import pairings
@@ -18,7 +19,7 @@ from sheetmend.operators import schema
 from sheetmend.operators import spellings
 from sheetmend.operators import values
 from sheetmend.plans import cleaner, stages
-from sheetmend.runtime import col, work_dir
+from sheetmend.runtime import col, lookup_join, work_dir
 from sheetmend.sources.csv import read_sources, write_csv
 from sheetmend.sources.tables import header_rename_rules, read_data_table, read_table, yearly_sheets
 
@@ -36,25 +37,48 @@ def merge_yearly_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaner.stage_table(spark, tables_dir, "1_merged", "merged")
 
 
+def _sheets_as_csv(spark: SparkSession, tables_dir: str, out: str) -> dict[str, str]:
+    """Write each yearly sheet as CSV under its own header and return where."""
+    paths = {}
+    for label, sheet in yearly_sheets(spark, tables_dir).items():
+        paths[label] = f"{out}/{label}"
+        write_csv(sheet, paths[label])
+    return paths
+
+
 def merge_csv_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage 1 from files: write the yearly sheets as CSV, read each back under its own
     header and merge them; the merged table is written as CSV too. Cells are text but
     for the line number and position; an empty cell is null."""
     out = work_dir(spark, "csv_sheets")
-    sheets = yearly_sheets(spark, tables_dir)
-    for label, sheet in sheets.items():
-        write_csv(sheet, f"{out}/{label}")
+    sheets = _sheets_as_csv(spark, tables_dir, out)
     kinds = {ORDER_COL: "bigint", "latitude": "double", "longitude": "double"}
     read = {
         label: sheet.select(*(F.nullif(col(c), F.lit("")).cast(kinds.get(c, "string")).alias(c) for c in sheet.columns))
-        for label, sheet in read_sources(
-            spark, {label: f"{out}/{label}" for label in sheets}, text=True, multi_line=True).items()
+        for label, sheet in read_sources(spark, sheets, text=True, multi_line=True).items()
     }
     merged_rows = stages.merge(read, header_rename_rules(spark, tables_dir), ORDER_COL)
     write_csv(merged_rows, f"{out}/merged")
     return merged_rows
 
 
+def clean_csv_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole cleaner from CSV files to CSV files: the yearly sheets are written as CSV and
+    read back with the type that each column's cells fit, so ``007`` is 7 in a column of whole
+    numbers. Positions are always numbers; text that is none is null. Every stage is
+    written in a fresh folder, as Parquet and CSV."""
+    out = work_dir(spark, "clean_csv_sheets")
+    renames = header_rename_rules(spark, tables_dir)
+    read = read_sources(spark, _sheets_as_csv(spark, tables_dir, out), multi_line=True)
+    final = schema.plan_renames({label: [normalize_name(c) for c in sheet.columns] for label, sheet in read.items()}, renames)
+    number = lambda c: F.when(c.cast("string").rlike(DOUBLE_TEXT), c.try_cast("double"))
+    for label, sheet in read.items():
+        places = [c for c, name in zip(sheet.columns, final[label]) if name in (stages.LAT, stages.LON)]
+        read[label] = sheet.withColumns({ORDER_COL: col(ORDER_COL).cast("bigint")} | {c: number(col(c)) for c in places})
+    recodes = read_table(spark, tables_dir, "value_recodes")
+    return cleaner.clean(read, renames, _fixes(spark, tables_dir), recodes, f"{out}/stages").tables["inspected"]
+
+
 def set_aside_duplicate_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage 2: merged rows whose sample ID occurs exactly once (the cleaner also
     writes the set-aside rows and the count per repeated ID)."""
@@ -71,6 +95,44 @@ def duplicate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dups.duplicate_counts(merged(spark, tables_dir), stages.SAMPLE)
 
 
+def recover_duplicate_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The samples set aside for a repeated ID, one row each, with the values on which their
+    copies agree and the names of disputed columns; positions are rounded first.
+
+    Writes, in a fresh folder: ``reviewed`` (returned), ``restored`` (samples without a
+    dispute) and ``disputed`` (every row of the others)."""
+    out = work_dir(spark, "recovered_samples")
+    copies = cleaner.stage_table(spark, tables_dir, "2_deduplicated", "duplicated").where(col(stages.SAMPLE).isNotNull())
+    rounded = coords.fix_precision(copies.drop(*stages.KEYS), [stages.LAT, stages.LON])
+    dups.agreed_values(rounded, stages.SAMPLE).write.mode("errorifexists").parquet(f"{out}/reviewed")
+    reviewed = spark.read.parquet(f"{out}/reviewed")
+    agreed = F.size("conflicts") == 0
+    reviewed.where(agreed).drop("conflicts").write.mode("errorifexists").parquet(f"{out}/restored")
+    disputed = reviewed.where(~agreed).select(stages.SAMPLE)
+    lookup_join(copies, disputed, stages.SAMPLE, "left_semi").write.mode("errorifexists").parquet(f"{out}/disputed")
+    return reviewed
+
+
+#: Code columns of the cleaned table and the names they stand for.
+CODES = {"REGION_CODE": "REGION", "DISTRICT_CODE": "DISTRICT", "HF_CODE": "HF_NAME"}
+
+
+def fill_missing_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned sample table with missing codes filled in from rows of the same name, and
+    ``filled``, the columns where that was done.
+
+    Writes, in a fresh folder: ``codes`` (each name with its code), ``completed`` (returned)
+    and ``completed_csv``, where ``filled`` is text with spaces between the columns."""
+    out = work_dir(spark, "completed_codes")
+    cleaned = cleaner.resume_cleaning(spark, tables_dir)
+    codes.code_list(cleaned, CODES).write.mode("errorifexists").parquet(f"{out}/codes")
+    filled = codes.fill_codes(cleaned, CODES, spark.read.parquet(f"{out}/codes"))
+    filled.write.mode("errorifexists").parquet(f"{out}/completed")
+    completed = spark.read.parquet(f"{out}/completed")
+    write_csv(completed.withColumn("filled", F.concat_ws(" ", "filled")), f"{out}/completed_csv")
+    return completed
+
+
 def samples_across_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample IDs found in more than one yearly sheet."""
     return dups.keys_in_several_sources(merged(spark, tables_dir), stages.SAMPLE, stages.SOURCE)

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetmend.functions.text import as_text
 from sheetmend.operators import coordinates as coords
 from sheetmend.operators import duplicates as dups
 from sheetmend.operators import schema
@@ -75,7 +76,8 @@ class Reconciled:
 
 def reconcile(unique: DataFrame, fixes: DataFrame) -> Reconciled:
     """Stage 3: rounded positions with corrections applied, and the corrections
-    that name no facility of the table."""
+    that name no facility of the table. Facilities read as numbers are turned to text first."""
+    unique = unique.withColumn(FACILITY, as_text(col(FACILITY), unique.schema[FACILITY].dataType))
     return Reconciled(
         fixed=coords.correct_coordinates(unique, FACILITY, LAT, LON, fixes),
         unmatched=coords.unmatched_fixes(unique, FACILITY, fixes),

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheetmend.functions.text import csv_cells, strip_bom
+from sheetmend.functions.text import csv_cells, strip_bom, type_of_cells
 from sheetmend.operators.schema import HeaderError
-from sheetmend.runtime import lookup_join
+from sheetmend.runtime import col, lookup_join, materialized
 
 _READ_OPTIONS = {
     "header": "true",
@@ -81,24 +81,35 @@ def read_csv_text(
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False
 ) -> DataFrame:
-    """Read a CSV file with types. Without a schema, types are inferred once;
-    integers become bigint, and dates and timestamps stay text. Pass a schema (or
-    use ``read_csv_text``) to keep leading zeros."""
-    if schema is None:
-        _single_names(spark, path)
-        inferred = (
-            spark.read.options(**_READ_OPTIONS).option("inferSchema", "true").csv(path, multiLine=multi_line).schema
-        )
-        fields = []
-        for f in inferred.fields:
-            t = f.dataType
-            if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType)):
-                t = T.LongType()
-            elif isinstance(t, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-                t = T.StringType()
-            fields.append(T.StructField(f.name, t))
-        schema = T.StructType(fields)
-    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path, multiLine=multi_line)
+    """Read a CSV file with types. Without a schema, each column's type is found from all its
+    cells (see ``type_of_cells``): bigint, double or string; dates stay text, an empty
+    cell is null. Pass a schema (or use ``read_csv_text``) to keep leading zeros."""
+    if schema is not None:
+        return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path, multiLine=multi_line)
+    text = read_csv_text(spark, path, multi_line=multi_line)
+    kinds = text.agg(*[type_of_cells(col(c)).alias(f"t{i}") for i, c in enumerate(text.columns)]).first()
+    return text.select(*[F.nullif(col(c), F.lit("")).cast(kind).alias(c) for c, kind in zip(text.columns, kinds)])
+
+
+def read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Read back one CSV text that Spark wrote as a folder of part files, record by record:
+    ``(record_no, cells)``, numbered from 1 through all parts in their order.
+
+    Each record has ``width`` text cells; the header, if any, is record 1. A part is read by
+    one task, as its cells may hold line breaks. The records are saved with their place in
+    their part, and the parts' lengths then say where each begins.
+    """
+    names = [f"c{i}" for i in range(max(width, 1))]
+    options = _READ_OPTIONS | {"header": "false", "lineSep": "\n", "maxColumns": str(len(names) + 1)}
+    raw = spark.read.options(**options).schema(", ".join(f"{n} string" for n in names)).csv(path, multiLine=True)
+    placed = materialized(raw.select(
+        F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("bigint").alias("part"),
+        F.monotonically_increasing_id().alias("row"),
+        F.array(*[F.coalesce(n, F.lit("")) for n in names]).alias("cells")))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("part").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("records")).select(
+        "part", (F.coalesce(F.sum("records").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lookup_join(placed, parts, "part").select((F.col("row") + F.col("shift")).alias("record_no"), "cells")
 
 
 def read_sources(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmend.functions.text import csv_cells, loose_name_col, strip_bom
+from sheetmend.functions.text import csv_cells, loose_name_col, strip_bom, type_of_cells
 from sheetmend.operators.indexing import with_global_index
 from sheetmend.runtime import lookup_join, materialized
 
@@ -161,6 +161,12 @@ def merged_csv_lines(lines: DataFrame, union_names: list[str]) -> DataFrame:
     return located.select(F.to_csv(row, CSV_TEXT).alias("value"))
 
 
+def merged_records(lines: DataFrame, union_names: list[str]) -> DataFrame:
+    """The same cells as ``merge_as_text``, one row per line: ``(file_name, line_no, cells)``."""
+    return _located(lines, union_names).select(
+        "file_name", "line_no", F.transform("name_pos", _cell_at).alias("cells"))
+
+
 def project_as_text(lines: DataFrame, names: list[str]) -> DataFrame:
     """The same cells as ``merge_as_text`` for some names, one column per name:
     ``(file_name, line_no, *names)``."""
@@ -171,35 +177,11 @@ def project_as_text(lines: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
-_LONG_TEXT = r"^-?[0-9]+$"
-DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-
 def column_types(cells: DataFrame, group: list[str]) -> DataFrame:
-    """One inferred type per column group (e.g. file and position), from its
-    non-empty cells: bigint when all are optional-minus digits fitting 64 bits,
-    else double when all are decimal numbers or NaN, else string (dates stay
-    text); a column with no non-empty cell is string. Returns ``(*group,
-    inferred_type)``, one row per group, materialized (it is small)."""
-    v = F.col("value")
-    filled = v != ""
-    is_long = v.rlike(_LONG_TEXT) & F.expr("try_cast(value AS bigint)").isNotNull()
-    is_double = (v.rlike(DOUBLE_TEXT) | (v == "NaN")) & F.expr("try_cast(value AS double)").isNotNull()
-    types = cells.groupBy(*group).agg(
-        F.bool_and(~filled | is_long).alias("__all_long"),
-        F.bool_and(~filled | is_double).alias("__all_double"),
-        F.bool_or(filled).alias("__any"),
-    )
-    return materialized(
-        types.select(
-            *group,
-            F.when(~F.col("__any"), "string")
-            .when(F.col("__all_long"), "bigint")
-            .when(F.col("__all_double"), "double")
-            .otherwise("string")
-            .alias("inferred_type"),
-        )
-    )
+    """One inferred type per column group (e.g. file and position), from its cells (see
+    ``type_of_cells``). Returns ``(*group, inferred_type)``, one row per group, materialized
+    (it is small)."""
+    return materialized(cells.groupBy(*group).agg(type_of_cells(F.col("value")).alias("inferred_type")))
 
 
 def typed_values(type_col: str = "inferred_type") -> dict[str, F.Column]:
