@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -211,6 +212,18 @@ AGREED_COLUMNS = [
 ]
 
 
+def agreed_positions(header_cells: Column, renames: Sequence[tuple[str, str]]) -> Column:
+    """Where a header has each of ``AGREED_COLUMNS``, counted from its end (the last one counts
+    if a name repeats); 0 where it lacks the column."""
+    pair = lambda old, new: F.struct(F.lit(old).alias("old"), F.lit(new).alias("new"))
+    rules = [pair(normalize_name(old), normalize_name(new)) for old, new in renames]
+    rules += [pair(old, new) for old, new in AGREED_NAMES.items()]
+    agreed = lambda name: F.aggregate(
+        F.array(*rules), normalize_name_col(name), lambda now, rule: F.when(now == rule["old"], rule["new"]).otherwise(now))
+    names = F.reverse(F.transform(header_cells, agreed))
+    return F.transform(F.array(*[F.lit(n) for n in AGREED_COLUMNS]), lambda n: F.array_position(names, n).cast("int"))
+
+
 def merge_uploads_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All well-formed lines under agreed column names, written as one CSV text with its
     header above the rows and read back from there.
@@ -241,6 +254,12 @@ def merge_uploads_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.nullif(col(c), F.lit("")).alias(c) for c in AGREED_COLUMNS])
 
 
+def with_number_positions(rows: DataFrame) -> DataFrame:
+    """Latitude and longitude as doubles; text that is no decimal number is null."""
+    number = lambda c: F.when(F.trim(c).rlike(DOUBLE_TEXT), F.trim(c).try_cast("double"))
+    return rows.withColumns({c: number(F.col(c)) for c in (stages.LAT, stages.LON)})
+
+
 def clean_uploaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaner's stages over the merged uploads: rows of repeated sample IDs set aside,
     positions corrected, values recoded.
@@ -251,9 +270,7 @@ def clean_uploaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = work_dir(spark, "clean_uploads")
     parts = stages.deduplicate(merge_uploads_to_csv(spark, tables_dir))
-    number = lambda c: F.when(F.trim(c).rlike(DOUBLE_TEXT), F.trim(c).try_cast("double"))
-    placed = parts.unique.withColumns({c: number(F.col(c)) for c in (stages.LAT, stages.LON)})
-    reconciled = stages.reconcile(placed, read_table(spark, tables_dir, "coordinate_fixes"))
+    reconciled = stages.reconcile(with_number_positions(parts.unique), read_table(spark, tables_dir, "coordinate_fixes"))
     tables = {"set_aside": parts.duplicated, "repeated_ids": parts.counts,
               "unmatched_fixes": reconciled.unmatched, "coordinates": reconciled.fixed}
     _write_together({f"{out}/{name}": table.write.mode("errorifexists").parquet for name, table in tables.items()})

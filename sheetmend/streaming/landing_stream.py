@@ -54,7 +54,7 @@ def _with_header(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState)
     state.update((header, kept["line_no"].astype("int64").tolist(), kept["line"].tolist()))
 
 
-def _headed(lines: DataFrame) -> DataFrame:
+def with_headers(lines: DataFrame) -> DataFrame:
     """Filled data lines with their file's header line, as soon as both have arrived."""
     is_header = F.col("line_no") == 1
     share = F.when(is_header, F.sequence(F.lit(0), F.lit(SHARES - 1))).otherwise(
@@ -91,7 +91,7 @@ def run_landing_stream(
     store = BatchTables(spark, f"{out_dir}/tables")
     lines = arriving(spark, landing.LINE_SCHEMA, source_dir, max_files_per_trigger)
     query = (
-        _headed(lines)
+        with_headers(lines)
         .writeStream.foreachBatch(lambda df, bid: _process(store, df, bid))
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
