@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -219,6 +220,39 @@ def test_secrets_by_type_and_dotted_name(text):
     assert [text[a:b] for a, b in secret_scan.assigned_secrets(text)] == [key]
 
 
+@pytest.mark.parametrize("text", [
+    'password = """{}"""', "password = \'\'\'\n{}\n\'\'\'", "const apiKey = `{}`;", 'token = f"{}"', "secret = rb'{}'", 'x: str=b"{}"\npassword = x',
+    "<db><password>{}</password></db>", '<string name="api_key">{}</string>', '<add key="ApiKey" value="{}"/>',
+    "db:\n  password: |\n    {}\n  port: 12", "password = KEY\nKEY = '{}'", "password = a\na = b\nb = '{}'", "password = password\npassword = '{}'",
+    "token: key: '{}'", "data: |\n  a=1\n  password={}", 'password = (\n  "{}"\n)', "a = b\nb = a\npassword = '{}'"])
+def test_secrets_in_any_syntax(text):
+    # the credential is made up for the test
+    key = "q7Zx91LmP0sT4vBn"
+    text = text.format(key)
+    assert [text[a:b].strip() for a, b in secret_scan.assigned_secrets(text)] == [key]
+
+
+@pytest.mark.parametrize("join", ['" + "', '" "', '"\n + "', "' .. '", '" \\\n "'])
+def test_joined_secrets(join):
+    # the credential is made up for the test
+    text = f"password = {join[-1]}q7Zx91Lm{join}P0sT4vBn{join[-1]}; port = 'x'"
+    assert [text[a:b] for a, b in secret_scan.assigned_secrets(text)] == [f"q7Zx91Lm{join}P0sT4vBn"]
+
+
+@pytest.mark.parametrize("text", ["", "password = load_v2key1(path)", "password = os.getenv('DB_PASS_2')", "a = a", "token = '", 'secret = """open', "auth: |",
+                                  "<secret>", "password = ''\nuser = 'q7Zx91LmP0sT4vBn'"])
+def test_text_without_secrets(text):
+    assert secret_scan.assigned_secrets(text) == []
+
+
+@pytest.mark.parametrize("part", ["password = a ", "token=", '"', "secret: '", "<auth ", "a\\", "auth = (", "key: |\n  x", "token: |\n  x", '"""x = ', "x = y\n", "-----", "a.b:"])
+def test_scan_takes_linear_time(part):
+    text = "auth = b\n" + part * 20_000
+    start = time.process_time()
+    secret_scan.find_spans(text)
+    assert time.process_time() - start < 3
+
+
 @pytest.mark.parametrize("text", ['credential = "{}"', "auth: '{}'", "private_key={}", "x" * 200 + '_token = "{}"'])
 def test_long_secrets(text):
     # the credential is made up for the test
