@@ -7,6 +7,11 @@ import pytest
 ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
+def data_dir(name: str) -> str:
+    """A folder of test tables under TEST_DATA_DIR, for tests that find this file first."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(autouse=True)
 def importable(spark):
     """Python workers find the library whatever folder the tests are started from."""
