@@ -67,6 +67,15 @@ def test_every_stage_exports_csv_that_reads_back(spark, scratch):
     assert rows(back) == rows(cleaned.select(*blank_to_null))
 
 
+def test_saved_stages_are_packed(spark, scratch):
+    """Every stage is saved twice, so it must take little room."""
+    out = os.path.join(scratch, "run")
+    cleaner.clean(*inputs(spark, data_dir("sf0.001")), out)
+    files = [name for _, _, names in os.walk(out) for name in names if name.startswith("part-")]
+    assert not [n for n in files if n.endswith((".csv", ".snappy.parquet"))]
+    assert [n for n in files if n.endswith(".csv.gz")]
+
+
 def test_csv_reader_and_writer_keep_cells(spark, scratch):
     # made-up cells with quotes, commas, edge spaces and a leading zero
     df = spark.createDataFrame(
