@@ -54,3 +54,18 @@ def test_lookups_over_the_limit_give_the_same_rows(spark):
     finally:
         spark.conf.unset("spark.sheetmend.maxBroadcastBytes")
     assert broadcast == shuffled
+
+
+def test_many_repeated_keys_do_not_move_the_whole_table(spark):
+    """Too many keys to broadcast: wide rows are not sorted, and null is a key like any other."""
+    df = spark.range(4000).selectExpr("if(id % 100 = 0, null, cast(id % 3000 as string)) as k", "id as v")
+    want = {how: sorted(r.v for r in getattr(duplicates, how)(df, "k").collect()) for how in ("unique_rows", "duplicated_rows")}
+    assert len(want["unique_rows"]) == 1980 and len(want["duplicated_rows"]) == 2020
+    spark.conf.set("spark.sheetmend.maxBroadcastBytes", "1000")
+    try:
+        for how, ids in want.items():
+            found = getattr(duplicates, how)(df, "k")
+            assert "SortMergeJoin" not in plan_of(found) and "__listed" in found._jdf.queryExecution().analyzed().toString()
+            assert sorted(r.v for r in found.collect()) == ids
+    finally:
+        spark.conf.unset("spark.sheetmend.maxBroadcastBytes")
