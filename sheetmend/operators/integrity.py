@@ -46,6 +46,26 @@ def order_column(order_by: str | Sequence[str]) -> Column:
     return F.struct(*[col(c) for c in cols])
 
 
+def _values_once(long: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Each combination of ``cols`` with its first row (``__order``) and its number of ``__rows``;
+    where several columns give the order, once for each value of all but the last.
+
+    Text kept as a running minimum would make every task sort all of its rows. Here text is
+    only grouped on and the minimum is a number, so a task holds different combinations only.
+    """
+    order = long.schema["__order"].dataType
+    names = order.fieldNames() if isinstance(order, T.StructType) else []
+    *before, last = [F.col("__order").getField(n) for n in names] or [F.col("__order")]
+    first = F.min(last)
+    if names:  # a null inside a combined order comes first, a null order is no place at all
+        first = F.when(F.count(last) == F.count(F.lit(1)), first)
+    found = long.groupBy(*cols, *[c.alias(f"__order{i}") for i, c in enumerate(before)]).agg(
+        first.alias(f"__order{len(before)}"), F.count(F.lit(1)).alias("__rows"))
+    places = [F.col(f"__order{i}") for i in range(len(before) + 1)]
+    place = F.struct(*[p.alias(n) for p, n in zip(places, names)]) if names else places[0]
+    return found.select(*cols, place.alias("__order"), "__rows")
+
+
 def _pairing_long(
     df: DataFrame, pairings: Mapping[str, tuple[str, str]], order_by, extra: Sequence[Column] = ()
 ) -> DataFrame:
@@ -67,7 +87,7 @@ def expected_pairings(
 ) -> DataFrame:
     """Per rule and determinant value, the dependent value on the first row having
     it: ``(pairing_type, 1st_value, exp_value)``."""
-    long = _pairing_long(df, pairings, order_by)
+    long = _values_once(_pairing_long(df, pairings, order_by), ["pairing_type", "1st_value", "obs_value"])
     return long.groupBy("pairing_type", "1st_value").agg(
         F.min_by("obs_value", "__order").alias("exp_value")
     )
@@ -86,7 +106,7 @@ def pairing_violations(
     extra = [col(k) for k in keep] + [text(id_col).alias("sample")]
     long = _pairing_long(df, pairings, order_by, extra)
     expected = materialized(
-        long.groupBy("pairing_type", "1st_value").agg(
+        _values_once(long, ["pairing_type", "1st_value", "obs_value"]).groupBy("pairing_type", "1st_value").agg(
             F.min_by("obs_value", "__order").alias("exp_value"),
             (F.min("obs_value") != F.max("obs_value")).alias("__varies"),
         ).where("__varies").drop("__varies")
@@ -119,11 +139,11 @@ def expected_hierarchy_paths(
 ) -> DataFrame:
     """Per hierarchy value (``"<level>: <value>"``), the ancestor path on the first
     row having it, where that row is (``first_order``) and how many rows have it."""
-    long = _hierarchy_long(df, levels, order_by)
+    long = _values_once(_hierarchy_long(df, levels, order_by), ["current", "prefix"])
     return long.groupBy("current").agg(
         F.min_by("prefix", "__order").alias("exp_prefix"),
         F.min("__order").alias("first_order"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("__rows").alias("rows"),
     )
 
 
@@ -143,7 +163,7 @@ def hierarchy_violations(
     extra = [col(k) for k in keep] + [text(id_col).alias("sample")]
     long = _hierarchy_long(df, levels, order_by, extra, skip_top=True)
     expected = materialized(
-        long.groupBy("current").agg(
+        _values_once(long, ["current", "prefix"]).groupBy("current").agg(
             F.min_by("prefix", "__order").alias("exp_prefix"),
             (F.min("prefix") != F.max("prefix")).alias("__varies"),
         ).where("__varies").drop("__varies")

@@ -69,3 +69,17 @@ def test_many_repeated_keys_do_not_move_the_whole_table(spark):
             assert sorted(r.v for r in found.collect()) == ids
     finally:
         spark.conf.unset("spark.sheetmend.maxBroadcastBytes")
+
+
+@pytest.mark.parametrize("order", ["n", ["s", "n"]])
+def test_first_seen_values_are_found_without_sorting_every_row(spark, order):
+    df = spark.createDataFrame(
+        [("x", 3, "a", "1"), ("x", 2, "a", "2"), ("w", 9, "a", "3"), ("w", 8, "b", "4"), ("x", 1, "b", "5")], "s string, n long, p string, q string")
+    found = integrity.expected_pairings(df, {"r": ("p", "q")}, order)
+    assert {r["1st_value"]: r["exp_value"] for r in found.collect()} == ({"a": "2", "b": "5"} if order == "n" else {"a": "3", "b": "4"})
+    paths = integrity.expected_hierarchy_paths(df, ["q", "p"], order)
+    assert {r["current"]: (r["exp_prefix"], r["rows"]) for r in paths.collect() if r["current"][0] == "p"} == (
+        {"p: a": ("q: 2.  ", 3), "p: b": ("q: 5.  ", 2)} if order == "n" else {"p: a": ("q: 3.  ", 3), "p: b": ("q: 4.  ", 2)})
+    for table in (found, paths):  # the first step over the rows is the last named in the plan
+        steps = [line for line in plan_of(table).splitlines() if "Aggregate" in line]
+        assert "HashAggregate" in steps[-1] and "ObjectHash" not in steps[-1]
