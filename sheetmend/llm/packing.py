@@ -11,7 +11,9 @@ Documents are cut where a sequence or a queue's turn ends.
 from __future__ import annotations
 
 import json
+import struct
 from hashlib import sha256
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +25,19 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from sheetmend.llm.hashing import row_ranges, text_buffer
+from sheetmend.llm.token_counts import byte_of_char
 
 _encoders = {}
 #: Blank for Python but not for tokenizers.
 _RARE = regex.compile("[\x1c-\x1f]")
 #: Beyond these characters, lower case can depend on what stands next to a letter.
 _WIDE = regex.compile("[^\x00-\xff]")
-_MARKS = ".,;:!?"
+#: The characters by which vocabularies write bytes, by byte.
+_SHOWN = {byte: shown for shown, byte in byte_of_char().items()}
+_MARKS = punctuation
 
 
-class _Encoder(dict):
+class _Encoder:
     """Token ids as bytes. Where a tokenizer drops blanks and case, each word between two
     blanks is encoded once and remembered, up to about ``remember`` words."""
 
@@ -40,21 +45,26 @@ class _Encoder(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._known: dict[str, bytes] = {}
         self._remember = remember
         self._special = [t["content"].lower() for t in json.loads(definition).get("added_tokens") or []]
         alone = lambda *texts: [i for t in texts for i in self._tokenizer.encode(t, add_special_tokens=False).ids]
         self._bar = alone("|")
         self._by_word = len(self._bar) == 1 and all(alone(text) == alone(*parts) for text, parts in (
-            (" A\n b.\t", ("a", "b", ".")), ("It's  's", ("it's", "'s")), ("9 9!?", ("9", "9", "!?")), ("É é,.", ("é", "é", ",."))))
+            (" A\n b.\t", ("a", "b", ".")), ("It's  's", ("it's", "'s")), ("9 9!?", ("9", "9", "!?")), ("É é,.", ("é", "é", ",.")),
+            ("a#$* b_~' c.\"", ("a", "#$*", "b", "_~'", "c", ".\""))))
+        # whether the model alone, without the steps before it, gives a word of letters the same ids
+        self._by_model = self._by_word and all(self._letters(w) == self._encoded([w])[0] for w in ("a", "token", "öäß", "élève", "zzxqj"))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self._by_word:
             return self._encoded(texts)
         split = [None if self._whole(t) else (t if _WIDE.search(t) else t.lower()).split() for t in texts]
-        if len(self) > self._remember:
-            self.clear()
-        self._learn({w for words in split if words for w in words if w not in self})
-        return [self._encoded([t])[0] if words is None else b"".join(map(self.__getitem__, words))
+        if len(self._known) > self._remember:
+            self._known.clear()
+        self._learn(set().union(*filter(None, split)).difference(self._known))
+        return [self._encoded([t])[0] if words is None else b"".join(map(self._known.__getitem__, words))
                 for t, words in zip(texts, split)]
 
     def _whole(self, text: str) -> bool:
@@ -64,10 +74,15 @@ class _Encoder(dict):
         return any(s in lower for s in self._special) or _RARE.search(text) is not None
 
     def _learn(self, new: set[str]) -> None:
+        known = self._known
         # marks after a letter or digit are tokens of their own
         marked = {w: stem for w in new if (stem := w.rstrip(_MARKS)) != w and stem.lower()[-1:].isalnum()}
         parts = {*marked.values(), *(w[len(stem):] for w, stem in marked.items())}
-        alone = [w for w in (new - marked.keys()) | parts if w not in self]
+        alone = [w for w in (new - marked.keys()) | parts if w not in known]
+        if self._by_model:
+            letters = [w for w in alone if w.islower() and w.isalpha() and (w.isascii() or not _WIDE.search(w))]
+            known.update((w, self._letters(w)) for w in letters)
+            alone = [w for w in alone if w not in known]
         # many words at a time, with bars between them, cost less than one by one
         plain = [w for w in alone if "|" not in w]
         for i in range(0, len(plain), 200):
@@ -75,10 +90,16 @@ class _Encoder(dict):
             ids = np.frombuffer(self._encoded([" | ".join(some)])[0], "<u4")
             cuts = np.flatnonzero(ids == self._bar[0])
             for w, a, b in zip(some, [0, *(cuts + 1)], [*cuts, len(ids)]):
-                self[w] = ids[a:b].tobytes()
+                known[w] = ids[a:b].tobytes()
         barred = [w for w in alone if "|" in w]
-        self.update(zip(barred, self._encoded(barred)))
-        self.update((w, self[stem] + self[w[len(stem):]]) for w, stem in marked.items())
+        known.update(zip(barred, self._encoded(barred)))
+        known.update((w, known[stem] + known[w[len(stem):]]) for w, stem in marked.items())
+
+    def _letters(self, word: str) -> bytes:
+        """The ids of a word of small letters, which is one piece to the model, written byte by byte."""
+        shown = word if word.isascii() else word.encode().decode("latin-1").translate(_SHOWN)
+        ids = [t.id for t in self._model.tokenize(shown)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

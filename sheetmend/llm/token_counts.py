@@ -27,7 +27,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 _counters = {}
 
 
-def _byte_of_char() -> dict[str, int]:
+def byte_of_char() -> dict[str, int]:
     """Vocabulary files write each byte as a printable character: itself where it is one,
     else the next free one from 256 on."""
     shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
@@ -46,7 +46,7 @@ class TokenCounter(dict):
                 before.get("use_regex", True)) or before.get("add_prefix_space") or any(
                 t[x] for t in spec["added_tokens"] for x in ("single_word", "lstrip", "rstrip")):
             raise ValueError("only plain byte-level byte-pair tokenizers can be counted")
-        bytes_of = _byte_of_char()
+        bytes_of = byte_of_char()
         raw = lambda symbol: bytes(bytes_of[c] for c in symbol)
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self._rank = {(raw(a), raw(b)): rank for rank, (a, b) in enumerate(pairs)}

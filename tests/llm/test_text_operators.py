@@ -163,6 +163,17 @@ def test_packing(made):
     assert sum(n < 64 for n in sizes) <= 1 and max(sizes) == 64
 
 
+def test_packing_encodes_each_new_word_by_the_model_alone():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing._Encoder(file.read())
+    # made-up words with marks of every kind
+    texts = ["Zorvi,### zorvi élquen*** it's 4th|x_ ªº", "quen\"' <zorvi> élquen~ É\u0301 ſİ"]
+    want, sent, encoded = encoder._encoded(texts), [], encoder._encoded
+    encoder._encoded = lambda some: sent.extend(some) or encoded(some)
+    assert encoder.encode(texts) == want
+    assert not {"zorvi", "quen", "élquen"} & {w for text in sent for w in text.split()}
+
+
 def test_each_sequence_has_the_mixture():
     left = np.array([60_000, 30_000, 10_000])
     turns = packing._served(left, left / left.sum(), np.zeros(3), 0, 4096, 64)
