@@ -76,6 +76,16 @@ def test_saved_stages_are_packed(spark, scratch):
     assert [n for n in files if n.endswith(".csv.gz")]
 
 
+def test_saved_rows_of_a_facility_stand_together(spark, scratch):
+    """Equal cells next to each other take little room; later stages keep the order."""
+    run = cleaner.clean(*inputs(spark, data_dir("sf0.001")), os.path.join(scratch, "run"), upto="1_merged")
+    files = {}
+    for r in run.tables["merged"].select(F.input_file_name().alias("file"), "HF_NAME").collect():
+        files.setdefault(r["file"], []).append(r["HF_NAME"])
+    for names in files.values():
+        assert sum(a != b for a, b in zip(names, names[1:])) == len(set(names)) - 1
+
+
 def test_csv_reader_and_writer_keep_cells(spark, scratch):
     # made-up cells with quotes, commas, edge spaces and a leading zero
     df = spark.createDataFrame(
