@@ -7,6 +7,9 @@ copies. The measures then go back to every document.
 
 from __future__ import annotations
 
+import json
+import re
+
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -18,6 +21,13 @@ from tokenizers import Tokenizer
 from sheetmend.llm.hashing import row_ranges, text_buffer
 from sheetmend.runtime import lookup_join, materialized
 
+#: A blank where a text can be cut: after a visible character, and not the text's last.
+_CUT = re.compile(r"(?<=\S) (?!\Z)")
+#: Where some blank is none of these.
+_BLANKS = re.compile(r"\s | \Z|\A ")
+#: A token that goes on past such a blank.
+_PAST_BLANK = re.compile(rb"[^\s] ")
+
 
 def _byte_letters() -> dict[str, int]:
     """The byte that each letter of a byte-level vocabulary stands for: printable ones stand
@@ -28,9 +38,13 @@ def _byte_letters() -> dict[str, int]:
 
 
 class _Aligner:
-    """Two tokenizers and the bytes of each of their tokens."""
+    """Two tokenizers and the bytes of each of their tokens.
+
+    No token of theirs goes on past a blank that follows a visible character, so texts are cut
+    there. Each part is tokenised and aligned once and remembered, up to about ``remember`` parts.
+    """
 
-    def __init__(self, byte_level: str, pieces: bytes) -> None:
+    def __init__(self, byte_level: str, pieces: bytes, remember: int = 400_000) -> None:
         self._bytes = Tokenizer.from_str(byte_level)
         self._bytes.encode_special_tokens = True
         self._bytes.no_truncation()
@@ -47,18 +61,51 @@ class _Aligner:
         # every id as text, followed by what stands after it
         self._most = max(map(len, self._sizes))
         self._written = np.array([f"{i}{mark}" for mark in ",|;" for i in range(self._most)], object)
+        spec = json.loads(byte_level)
+        before = spec.get("pre_tokenizer") or {}
+        self._by_part = (
+            before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+            and not spec.get("normalizer") and all(t["special"] for t in spec.get("added_tokens") or [])
+            and not any(_PAST_BLANK.search(t) for t in self._token_bytes[1]))
+        self._known: dict[str, tuple | None] = {}
+        self._remember = remember
 
     def align(self, texts: list[str]):
         """For each text the number of tokens of either kind, the groups as text, and the
         linked ids with how often they are linked."""
-        first = self._bytes.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)
-        second = self._pieces.encode(texts, out_type=int, num_threads=1)
-        for text, x, b in zip(texts, first, second):
-            yield self._aligned(f" {text}".encode(), x.ids, b)
-
-    def _aligned(self, text: bytes, *ids: list[int]):
-        if any(b"".join(map(tokens.__getitem__, own)) != text for tokens, own in zip(self._token_bytes, ids)):
-            return 0, 0, 0, "", [], [], []
+        split = [self._parts(t) for t in texts]
+        if len(self._known) > self._remember:
+            self._known.clear()
+        new = set().union(*split).difference(self._known)
+        self._learn(new)
+        for parts in split:
+            yield self._joined([self._known[p] for p in parts])
+        for part in new:
+            if len(part) > 100:  # hardly ever seen again
+                del self._known[part]
+
+    def _parts(self, text: str) -> list[str]:
+        if not self._by_part:
+            return [text]
+        return _CUT.split(text) if _BLANKS.search(text) else text.split(" ")
+
+    def _learn(self, new: set[str]) -> None:
+        # many parts at a time cost less than one by one, if blanks can stand between them
+        alone = [p for p in new if not self._by_part or len(p) > 100 or not p or p[-1].isspace() or "▁" in p]
+        plain = list(new.difference(alone))
+        for some in [*(plain[i : i + 300] for i in range(0, len(plain), 300)), *([p] for p in alone)]:
+            found = self._aligned(some)
+            if found is None and len(some) > 1:
+                found = [(self._aligned([p]) or [None])[0] for p in some]
+            self._known.update(zip(some, found or [None]))
+
+    def _aligned(self, parts: list[str]) -> list[tuple] | None:
+        """For each part its tokens of either kind, groups and linked ids in order; None if a
+        tokenizer changes the text of all parts."""
+        text = " ".join(parts)
+        ids = self._bytes.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids, self._pieces.encode(text, out_type=int)
+        if any(b"".join(map(tokens.__getitem__, own)) != f" {text}".encode() for tokens, own in zip(self._token_bytes, ids)):
+            return None
         a, b = (np.array(x, np.int64) for x in ids)
         end_a, end_b = np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b])
         at = np.searchsorted(end_b, end_a)
@@ -70,8 +117,23 @@ class _Aligner:
         order = np.empty(len(a) + len(b), np.int64)
         order[np.arange(len(a)) + np.r_[0, last_b + 1][np.cumsum(cut_a) - cut_a]] = a + self._most * cut_a
         order[np.arange(len(b)) + last_a[np.cumsum(cut_b) - cut_b] + 1] = b + 2 * self._most * cut_b
-        pairs, times = np.unique(a[last_a] << 32 | b[last_b], return_counts=True)
-        return len(a), len(b), len(last_a), "".join(self._written[order].tolist())[:-1], pairs >> 32, pairs & 0xFFFFFFFF, times
+        written, links = self._written[order].tolist(), (a[last_a] << 32 | b[last_b]).tobytes()
+        # the last group of each part, and how many tokens there are up to its end
+        last = np.searchsorted(end_a[last_a], np.cumsum([len(p.encode()) + 1 for p in parts]))
+        ends = zip((last_a[last] + 1).tolist(), (last_b[last] + 1).tolist(), (8 * last + 8).tolist())
+        out, (i, j, k) = [], (0, 0, 0)
+        for x, y, z in ends:
+            out.append((x - i, y - j, "".join(written[i + j : x + y])[:-1], links[k:z]))
+            i, j, k = x, y, z
+        return out
+
+    def _joined(self, parts: list[tuple | None]):
+        if None in parts:
+            return 0, 0, 0, "", [], [], []
+        n_a, n_b, groups, links = zip(*parts)
+        links = np.frombuffer(b"".join(links), np.int64)
+        pairs, times = np.unique(links, return_counts=True)
+        return sum(n_a), sum(n_b), len(links), ";".join(groups), pairs >> 32, pairs & 0xFFFFFFFF, times
 
 
 _aligners = {}

@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer, decoders
 
-from sheetmend.llm.token_alignment import alignment_measures
+from sheetmend.llm.token_alignment import _Aligner, alignment_measures
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
@@ -70,3 +70,35 @@ def test_alignment(spark, tokens):
         if None not in groups:
             assert got[i].groups_sha256 == hashlib.sha256(";".join(groups).encode()).hexdigest()
     assert alignment_measures(table.limit(0), *FILES).collect() == []
+
+
+def _loaded():
+    with open(FILES[0], encoding="utf-8") as one, open(FILES[1], "rb") as two:
+        return _Aligner(one.read(), two.read())
+
+
+def test_parts_of_texts_align_like_whole_texts():
+    rng = random.Random(8)
+    marks = [" ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "a", "The", "12", "'s", ".", "é", "漢", "🙂", "</s>", "<0x0A>"]
+    texts = ["".join(rng.choices(marks, k=rng.randrange(1, 14))) for _ in range(3000)] + ["a▁b c", "word ", "x  ", " \n x"]
+    parts, whole = _loaded(), _loaded()
+    assert parts._by_part
+    whole._by_part = False
+    plain = lambda found: [(*x[:4], *map(list, x[4:])) for x in found]
+    assert plain(parts.align(texts)) == plain(whole.align(texts))
+
+
+def test_repeated_words_are_tokenised_once():
+    aligner, seen = _loaded(), []
+
+    class Recorded:
+        def encode(self, text, **kinds):
+            seen.extend([text] if isinstance(text, str) else text)
+            return pieces.encode(text, **kinds)
+
+    pieces, aligner._pieces = aligner._pieces, Recorded()
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["token", "Straße,", "漢字", "don't", "12,345"], k=50)) for _ in range(40)]
+    for i in (0, 20):
+        assert all(n_a for n_a, *_ in aligner.align(texts[i : i + 20]))
+    assert sum(map(len, seen)) < 100
